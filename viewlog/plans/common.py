@@ -45,6 +45,15 @@ records AS (
 )"""
 
 
+# SQL (RE2) for a contract key with surrounding Unicode white space removed, upper-cased.
+SQL_WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
+
+
+def sql_normalised(col: str) -> str:
+    """SQL for the normalised form of contract column ``col``."""
+    return f"upper(regexp_replace({col}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g'))"
+
+
 def preset_cte(name: str, alias: str | None = None) -> str:
     """``<alias> AS (app_name, category)`` of one preset of ``app_taxonomy``."""
     return f"""

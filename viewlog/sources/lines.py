@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlog.functions.dates import log_date_of
+from viewlog.functions.keys import strip_white_space
 
 # Rejection reasons, in the order they are tested.
 NOT_JSON = "not_json"
@@ -87,7 +88,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
         _string(d, "$._source.AppName").alias("app_name"),
         log_date_of(F.col("file_path")).alias("log_date"),
     )
-    blank = F.regexp_replace(F.col("contract"), r"^\s+|\s+$", "") == F.lit("")
+    blank = strip_white_space(F.col("contract")) == F.lit("")
     reason = (
         F.when(~F.col("_is_object"), F.lit(NOT_JSON))
         .when(~F.col("_has_source"), F.lit(NO_SOURCE))
