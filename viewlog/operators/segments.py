@@ -90,13 +90,24 @@ def usage_tier(profile: DataFrame, cutoffs: tuple[int, int] | None = None) -> Da
     and read back as scalar subqueries (evaluated once, no join).  Equal
     totals always share a tier.
     """
-    totals = profile.select("contract", total_duration(profile).alias("total_duration"))
+    tiered = add_usage_tier(profile, cutoffs)
+    return tiered.select("contract", "total_duration", "usage_tier", "low_cut", "high_cut")
+
+
+def add_usage_tier(profile: DataFrame, cutoffs: tuple[int, int] | None = None) -> DataFrame:
+    """``profile`` with ``total_duration``, ``usage_tier``, ``low_cut`` and ``high_cut`` added."""
+    totals = profile.withColumn("total_duration", total_duration(profile))
     if cutoffs is None:
         cuts = lower_quantiles(totals, "total_duration", {"low_cut": LOW_SHARE, "high_cut": HIGH_SHARE})
         low, high = cuts.select("low_cut").scalar(), cuts.select("high_cut").scalar()
     else:
         low, high = F.lit(cutoffs[0]), F.lit(cutoffs[1])
-    return with_tier(totals, low, high)
+    return totals.select(
+        "*",
+        tier_of(F.col("total_duration"), low, high).alias("usage_tier"),
+        low.cast("bigint").alias("low_cut"),
+        high.cast("bigint").alias("high_cut"),
+    )
 
 
 def with_tier(totals: DataFrame, low: Column, high: Column) -> DataFrame:

@@ -71,8 +71,8 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     d = F.col("_doc")
     source_kind = _kind(_field(d, "$._source"))
     duration_kind = _kind(_field(d, "$._source.TotalDuration"))
-    is_object = d.isNotNull() & F.col("line").rlike(r"^[ \t\r\n]*\{")
-    has_source = source_kind.startswith(F.lit("OBJECT"))
+    is_object = F.coalesce(d.isNotNull() & F.col("line").rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    has_source = F.coalesce(source_kind.startswith(F.lit("OBJECT")), F.lit(False))
     contract = _string(d, "$._source.Contract")
     fields = staged.select(
         "file_path",
