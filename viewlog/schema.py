@@ -30,6 +30,15 @@ ENVELOPE = T.StructType(
 # Envelope plus the path of the file each record came from.
 RAW_RECORDS = T.StructType(list(ENVELOPE.fields) + [T.StructField("file_path", T.StringType())])
 
+# Raw text lines of the push feed, one row per physical line of a daily file.
+LOG_LINES = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 # Flat viewing record used by every operator.
 RECORDS = T.StructType(
     [
