@@ -33,3 +33,13 @@ def state_path(spark: SparkSession, *parts: str) -> str:
 def fresh_state_path(spark: SparkSession, job: str) -> str:
     """A new, unused location for one run of ``job``."""
     return state_path(spark, job, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set below :func:`shared_root` only where none is configured."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = state_path(spark, "checkpoints")
+    spark.sparkContext.setCheckpointDir(path)
+    return path
