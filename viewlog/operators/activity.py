@@ -72,9 +72,12 @@ def rolling_reach(records: DataFrame, start: dt.date, end: dt.date, days: int =
         "log_date",
         F.explode(F.sequence(F.col("log_date"), F.date_add(F.col("log_date"), days - 1))).alias("day"),
     ).where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
-    counts = spread.groupBy("day").agg(
-        F.count_distinct("contract").alias("active_7d"),
-        F.count(F.when(F.col("log_date") == F.col("day"), F.lit(1))).alias("active_1d"),
+    per_contract = spread.groupBy("day", "contract").agg(
+        F.max((F.col("log_date") == F.col("day")).cast("int")).alias("_today")
+    )
+    counts = per_contract.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_7d"),
+        F.sum("_today").alias("active_1d"),
     )
     days_df = calendar(records.sparkSession, start, end)
     return days_df.join(counts, "day", "left").select(

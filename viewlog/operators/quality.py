@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from viewlog.functions.dates import log_date_of
 from viewlog.functions.keys import normalise_contract
 from viewlog.schema import ENVELOPE
-from viewlog.taxonomy import MAX_INLINE_CODES
 
 
-def known_codes(taxonomy: DataFrame) -> list[str] | DataFrame:
-    """App codes listed in any preset: a bounded list when small, else the distinct-code table."""
-    codes = taxonomy.select("app_name").distinct()
-    rows = codes.limit(MAX_INLINE_CODES + 1).collect()
-    if len(rows) > MAX_INLINE_CODES:
-        return codes
-    return sorted(r["app_name"] for r in rows if r["app_name"] is not None)
+def known_codes(taxonomy: DataFrame) -> DataFrame:
+    """Distinct app codes listed in any preset of ``taxonomy``."""
+    return taxonomy.where(F.col("app_name").isNotNull()).select("app_name").distinct()
 
 
 def with_known_flag(records: DataFrame, known: list[str] | DataFrame, out: str = "known_app") -> DataFrame:

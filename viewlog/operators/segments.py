@@ -99,7 +99,8 @@ def add_usage_tier(profile: DataFrame, cutoffs: tuple[int, int] | None = None) -
     totals = profile.withColumn("total_duration", total_duration(profile))
     if cutoffs is None:
         cuts = lower_quantiles(totals, "total_duration", {"low_cut": LOW_SHARE, "high_cut": HIGH_SHARE})
-        low, high = cuts.select("low_cut").scalar(), cuts.select("high_cut").scalar()
+        both = cuts.select(F.struct("low_cut", "high_cut")).scalar()
+        low, high = both.getField("low_cut"), both.getField("high_cut")
     else:
         low, high = F.lit(cutoffs[0]), F.lit(cutoffs[1])
     return totals.select(

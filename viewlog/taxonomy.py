@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from viewlog.schema import CATEGORIES
 
-# Largest app_taxonomy slice compiled into an expression; larger ones are joined.
-MAX_INLINE_CODES = 10_000
-
-
 @dataclass(frozen=True)
 class Preset:
     """One rule set for labelling and describing category totals."""
@@ -134,20 +130,17 @@ def load_mapping(taxonomy: DataFrame, preset: str) -> DataFrame:
 
 
 def preset_from_table(taxonomy: DataFrame | None, preset: str) -> Preset:
-    """The named preset with its app codes taken from ``taxonomy``.
+    """The named preset with its app codes taken from ``taxonomy`` (the built-in codes when None).
 
-    The mapping is a small configuration table.  At most ``MAX_INLINE_CODES``
-    rows are fetched (a bounded read); that many codes are compiled into the
-    plan as a literal lookup, so no join runs.  A larger mapping stays a
-    DataFrame and :func:`categorize` joins it instead.
+    The codes stay a DataFrame: :func:`categorize` joins them, and Spark
+    broadcasts the mapping when its size statistics fall under the session's
+    broadcast threshold (a fixed configuration table always does), or plans a
+    shuffle join otherwise.  Nothing is read back to the driver.
     """
     base = PRESETS[preset]
     if taxonomy is None:
         return base
-    rows = load_mapping(taxonomy, preset).limit(MAX_INLINE_CODES + 1).collect()
-    if len(rows) > MAX_INLINE_CODES:
-        return base.with_codes(load_mapping(taxonomy, preset))
-    return base.with_codes({r["app_name"]: r["category"] for r in rows})
+    return base.with_codes(load_mapping(taxonomy, preset))
 
 
 def category_of(app_name: Column, preset: Preset) -> Column:
@@ -168,10 +161,10 @@ def category_of(app_name: Column, preset: Preset) -> Column:
 def categorize(records: DataFrame, preset: Preset, out: str = "category") -> DataFrame:
     """Add the category of ``app_name`` under ``preset`` as column ``out``.
 
-    Inline codes become a ``CASE`` over hashed ``IN`` sets inside the scan's
-    code-generated stage.  A preset holding a ``code_table`` (too many codes
-    to inline) is joined on the code instead; the join key is the app code,
-    so Spark plans a shuffle join sized by its own statistics.
+    Built-in codes become a ``CASE`` over hashed ``IN`` sets inside the
+    scan's code-generated stage.  A preset holding a ``code_table`` is
+    left-joined on the code; Spark picks a broadcast or a shuffle join from
+    the table's size statistics.
     """
     if preset.code_table is None:
         return records.withColumn(out, category_of(F.col("app_name"), preset))
