@@ -28,6 +28,19 @@ def calendar(spark: SparkSession, start: dt.date, end: dt.date, name: str = "day
     return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias(name))
 
 
+def missing_days(records: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Days of ``[start, end)`` with no record dated by its file name (an empty file does not count)."""
+    if start >= end:
+        return records.sparkSession.createDataFrame([], "missing_date date")
+    present = (
+        records.where((F.col("log_date") >= F.lit(start)) & (F.col("log_date") < F.lit(end)))
+        .select(F.col("log_date").alias("missing_date"))
+        .distinct()
+    )
+    days = calendar(records.sparkSession, start, end - dt.timedelta(days=1), "missing_date")
+    return days.join(present, "missing_date", "left_anti")
+
+
 def daily_reach(records: DataFrame) -> DataFrame:
     """Per non-NULL ``log_date``: distinct non-NULL contracts, records and total duration.
 

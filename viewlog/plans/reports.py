@@ -75,13 +75,7 @@ def missing_days(spark: SparkSession, root: str, start: dt.date = PERIOD_START,
     Landed files without records (zero-byte files) do not make a day present.
     """
     check_range(start, end)
-    if start == end:
-        return spark.createDataFrame([], "missing_date date")
-    present = load_records(spark, root).where(in_range(F.col("log_date"), start, end)).select(
-        F.col("log_date").alias("missing_date")
-    ).distinct()
-    days = activity.calendar(spark, start, end - dt.timedelta(days=1), "missing_date")
-    return days.join(present, "missing_date", "left_anti")
+    return activity.missing_days(load_records(spark, root), start, end)
 
 
 MISSING_DAYS_SQL = "WITH " + RECORDS_CTE + """
