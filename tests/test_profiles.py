@@ -24,6 +24,12 @@ CASES = [
     (P.daily_taste_sql, P.DAILY_TASTE_SQL_SQL),
     (P.active_days_in_period, P.ACTIVE_DAYS_IN_PERIOD_SQL),
     (P.preview_profile, P.PREVIEW_PROFILE_SQL),
+    (P.categorize_period, P.CATEGORIZE_PERIOD_SQL),
+    (P.categorize_daily, P.CATEGORIZE_DAILY_SQL),
+    (P.contract_activeness, P.CONTRACT_ACTIVENESS_SQL),
+    (P.category_pivot, P.CATEGORY_PIVOT_SQL),
+    (P.daily_category_totals, P.DAILY_CATEGORY_TOTALS_SQL),
+    (P.join_activeness, P.JOIN_ACTIVENESS_SQL),
 ]
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlog.functions.dates import week_start_of
-from viewlog.functions.labels import most_watched, taste_by_presence as presence_taste
+from viewlog.functions.labels import activeness as prof_activeness
+from viewlog.functions.labels import most_watched, taste as prof_taste
+from viewlog.functions.labels import taste_by_presence as presence_taste
 from viewlog.functions.sql import register_daily_taste
 from viewlog.operators import profiles as prof
 from viewlog.operators import segments as seg
@@ -379,3 +381,111 @@ ACTIVE_DAYS_IN_PERIOD_SQL = "WITH " + RECORDS_CTE + """
 SELECT contract, count(DISTINCT log_date) AS active_days FROM records
 WHERE contract IS NOT NULL AND log_date >= DATE '2024-03-01' AND log_date < DATE '2024-03-31'
 GROUP BY contract"""
+
+
+# ---------------------------------------------------------------- building blocks as queries
+
+
+def categorize_records(spark: SparkSession, root: str, preset_name: str = "PERIOD") -> DataFrame:
+    """Every record with its category key under a preset (NULL when unmapped)."""
+    records = load_records(spark, root)
+    labelled = categorize(records, load_preset(spark, root, preset_name))
+    return labelled.select("record_id", "contract", "app_name", "duration", "log_date", "category")
+
+
+def categorize_period(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with its category key under the period rules."""
+    return categorize_records(spark, root, "PERIOD")
+
+
+def categorize_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with its category key under the daily rules."""
+    return categorize_records(spark, root, "DAILY")
+
+
+def sql_categorize(preset: str) -> str:
+    """SQL of every record with its category key under ``preset``."""
+    alias = preset.lower()
+    return "WITH " + RECORDS_CTE + "," + preset_cte(preset) + f"""
+SELECT r.record_id, r.contract, r.app_name, r.duration, r.log_date, p.category
+FROM records r LEFT JOIN {alias} p ON r.app_name = p.app_name"""
+
+
+CATEGORIZE_PERIOD_SQL = sql_categorize("PERIOD")
+CATEGORIZE_DAILY_SQL = sql_categorize("DAILY")
+
+
+def contract_activeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per non-NULL contract: distinct file dates over all its records and the activeness band."""
+    records = load_records(spark, root).where(F.col("contract").isNotNull())
+    days = records.groupBy("contract", "log_date").agg(F.count(F.lit(1)).alias("_n"))
+    per_contract = days.groupBy("contract").agg(F.count("log_date").alias("active_days"))
+    return per_contract.select("contract", "active_days", prof_activeness(F.col("active_days")).alias("activeness"))
+
+
+CONTRACT_ACTIVENESS_SQL = "WITH " + RECORDS_CTE + """
+SELECT contract, count(DISTINCT log_date) AS active_days,
+  CASE WHEN count(DISTINCT log_date) >= 15 THEN 'High Active' ELSE 'Low Active' END AS activeness
+FROM records WHERE contract IS NOT NULL GROUP BY contract"""
+
+
+def category_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Long category totals pivoted to one column per category; a category a contract never watched is NULL.
+
+    The category values come from the schema, so the pivot needs no extra
+    pass to discover them and always has five columns.
+    """
+    long = usage.category_totals(load_records(spark, root), load_preset(spark, root, "PERIOD"))
+    wide = long.groupBy("contract").pivot("category", list(CATEGORIES)).agg(F.first("total_duration"))
+    return wide.select("contract", *[F.col(k).alias(duration_column(k)) for k in CATEGORIES])
+
+
+CATEGORY_PIVOT_SQL = "WITH " + RECORDS_CTE + "," + preset_cte("PERIOD") + """,
+long AS (
+  SELECT r.contract, p.category, CAST(sum(r.duration) AS BIGINT) AS total
+  FROM records r JOIN period p ON r.app_name = p.app_name WHERE r.contract IS NOT NULL GROUP BY 1, 2
+)
+SELECT contract,
+  max(CASE WHEN category = 'tv' THEN total END) AS tv_duration,
+  max(CASE WHEN category = 'film' THEN total END) AS film_duration,
+  max(CASE WHEN category = 'entertainment' THEN total END) AS entertainment_duration,
+  max(CASE WHEN category = 'children' THEN total END) AS children_duration,
+  max(CASE WHEN category = 'sport' THEN total END) AS sport_duration
+FROM long GROUP BY contract"""
+
+
+def daily_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and contract over all records (NULL dates and contracts as groups): zero-filled totals under the daily rules."""
+    return usage.daily_category_totals(load_records(spark, root), load_preset(spark, root, "DAILY"))
+
+
+DAILY_CATEGORY_TOTALS_SQL = sql_daily_totals("TRUE") + """
+SELECT log_date, contract, tv_duration, film_duration, entertainment_duration, children_duration, sport_duration
+FROM daily_totals"""
+
+
+def join_activeness(spark: SparkSession, root: str) -> DataFrame:
+    """The period profile built as two branches joined on contract: activeness per contract and the usage matrix.
+
+    The inner join drops NULL contracts and contracts without a mapped record,
+    so the result equals :func:`period_profile`; this form shuffles both
+    branches on contract and exists to check that equality.
+    """
+    active = contract_activeness(spark, root).select("contract", "activeness")
+    wide = usage.usage_matrix(load_records(spark, root), load_preset(spark, root, "PERIOD"))
+    joined = active.join(wide, "contract", "inner")
+    totals = usage.totals_of(joined)
+    return joined.select(
+        "contract",
+        "activeness",
+        "entertainment_duration",
+        "film_duration",
+        "sport_duration",
+        "children_duration",
+        "tv_duration",
+        most_watched(totals).alias("most_watch"),
+        prof_taste(totals).alias("taste"),
+    )
+
+
+JOIN_ACTIVENESS_SQL = PERIOD_PROFILE_SQL
