@@ -119,6 +119,16 @@ def test_golden_period_profile(spark, golden_folder):
     assert got == GOLDEN_PERIOD
 
 
+def test_golden_daily_profile_job_writes_partitions(spark, golden_folder, scratch):
+    from viewlog.plans.profiles import daily_profile_from_json
+
+    out = os.path.join(scratch, f"daily-{uuid.uuid4().hex}")
+    daily_profile_from_json(spark, golden_folder, dt.date(2024, 1, 1), dt.date(2024, 1, 2), output=out)
+    stored = spark.read.parquet(out)
+    assert {tuple(r) for r in stored.drop("log_date").collect()} == GOLDEN_DAILY
+    assert os.path.isdir(os.path.join(out, "log_date=2024-01-01"))
+
+
 def test_golden_daily_profile(spark, golden_folder):
     records = scan_date_range(spark, golden_folder, dt.date(2024, 1, 1), dt.date(2024, 1, 2))
     rows = prof.daily_profile(records, DAILY).collect()

@@ -320,6 +320,30 @@ def daily_profile(
     return daily
 
 
+def daily_profile_from_json(
+    spark: SparkSession,
+    log_folder: str,
+    start: dt.date = PERIOD_START,
+    end: dt.date = PERIOD_END,
+    end_inclusive: bool = False,
+    output: str | None = None,
+    taxonomy: DataFrame | None = None,
+) -> DataFrame:
+    """Daily profile of ``[start, end)`` read from a landing folder of daily JSON files.
+
+    Only the files named after a day of the range are opened (the range test
+    runs on ``_metadata.file_name``).  Same rules and outputs as :func:`daily_profile`.
+    """
+    from viewlog.sources.json_logs import scan_date_range
+    from viewlog.taxonomy import preset_from_table
+
+    records = scan_date_range(spark, log_folder, start, end, end_inclusive)
+    daily = prof.daily_profile(records, preset_from_table(taxonomy, "DAILY"))
+    if output is not None:
+        write_table(daily, output, partition_by=["log_date"])
+    return daily
+
+
 def sql_daily_totals(where: str) -> str:
     """SQL CTEs ending in ``daily``: DAILY totals per (log_date, contract) of records matching ``where``."""
     sums = ",\n    ".join(
