@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog.functions.dates import log_date_of
@@ -121,31 +121,27 @@ def dedup_records(records: DataFrame) -> DataFrame:
     """One record per record id: the latest file date, then the largest duration, then the smallest contract, device, app.
 
     NULL dates and durations rank lowest, NULL contract, device and app code
-    last.  ``copies`` counts the id's rows.  A single aggregate keyed by id:
-    ``min_by`` over an ordering struct, so no sort of whole partitions.
+    last.  ``copies`` counts the id's rows.  Record ids are nearly unique and
+    have no hot value, so one shuffle by id and one sort within each task
+    (a window) is the cheapest exact plan; an aggregate with a string-valued
+    ``min_by`` would sort every record on both sides of the shuffle.
     """
-    order = F.struct(
-        F.col("log_date").isNull(),
-        F.bitwise_not(F.unix_date(F.col("log_date"))),
-        F.col("duration").isNull(),
-        F.bitwise_not(F.col("duration")),
-        F.col("contract").isNull(),
-        F.col("contract"),
-        F.col("mac").isNull(),
-        F.col("mac"),
-        F.col("app_name").isNull(),
-        F.col("app_name"),
+    keyed = records.where(F.col("record_id").isNotNull())
+    order = Window.partitionBy("record_id").orderBy(
+        F.col("log_date").desc_nulls_last(),
+        F.col("duration").desc_nulls_last(),
+        F.col("contract").asc_nulls_last(),
+        F.col("mac").asc_nulls_last(),
+        F.col("app_name").asc_nulls_last(),
     )
-    best = F.min_by(F.struct("contract", "mac", "duration", "app_name", "log_date"), order)
-    grouped = records.where(F.col("record_id").isNotNull()).groupBy("record_id").agg(
-        best.alias("_r"), F.count(F.lit(1)).alias("copies")
-    )
-    return grouped.select(
+    ranked = keyed.select(
         "record_id",
-        "_r.contract",
-        "_r.mac",
-        "_r.duration",
-        "_r.app_name",
-        "_r.log_date",
-        "copies",
+        "contract",
+        "mac",
+        "duration",
+        "app_name",
+        "log_date",
+        F.row_number().over(order).alias("_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy("record_id")).alias("copies"),
     )
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
