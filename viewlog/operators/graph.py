@@ -4,8 +4,9 @@ Min-label propagation on DataFrames: every contract starts with itself as
 label; each round a device takes the smallest label of its contracts and a
 contract the smallest label of its devices, until no label changes.  Every
 round is one pair of aggregations over the link table (no pair of contracts
-is ever generated), and the label table is checkpointed each round so the
-lineage stays short and a lost executor recomputes one round at most.
+is ever generated), and the label table is written to the shared checkpoint
+folder each round, so the lineage stays short and a lost executor costs one
+round at most.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlog.sources.state import ensure_checkpoint_dir
+from viewlog.sources.state import materialize
 
 MAX_ROUNDS = 100
 
@@ -25,17 +26,17 @@ def components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS)
     shared item such as a device).  Nodes without links are components of
     their own.  Raises if ``max_rounds`` rounds do not reach a fixed point.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    links = links.select("node", "via").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    links = materialize(links.select("node", "via").distinct(), "household-links")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "household-labels")
     for _ in range(max_rounds):
         via_label = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("via_label"))
         offered = links.join(via_label, "via").groupBy("node").agg(F.min("via_label").alias("offered"))
         updated = labels.join(offered, "node", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"),
-        ).checkpoint()
+            F.coalesce(F.col("offered") < F.col("label"), F.lit(False)).alias("_changed"),
+        )
+        updated = materialize(updated, "household-labels")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -2,9 +2,10 @@
 
 ``percentile_disc`` keeps every distinct value of the whole input in a single
 final buffer.  Here the distinct values (with their multiplicities) are
-range-partitioned by Spark and checkpointed, which fixes which partition
-holds which values (range bounds come from sampling, so a recomputation could
-move them) and cuts the lineage.  Each partition's row count is a tiny table
+range-partitioned by Spark, tagged with their partition number and written
+to the shared checkpoint folder, which fixes which partition holds which
+values (range bounds come from sampling, so a recomputation could move them)
+and cuts the lineage.  Each partition's row count is a tiny table
 (one row per partition) whose running sum gives every partition its starting
 rank; a per-partition running sum then gives each distinct value its
 cumulative count.  The quantile for share ``p`` is the smallest value whose
@@ -16,15 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlog.sources.state import ensure_checkpoint_dir
+from viewlog.sources.state import materialize
 
 
 def cumulative_counts(df: DataFrame, value: str) -> DataFrame:
     """Distinct non-NULL values of ``value`` with ``rows`` and ``cum_rows`` (rows with a value <= it), plus ``n``."""
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = counts.repartitionByRange(F.col(value)).checkpoint(eager=True)
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    ranged = materialize(
+        counts.repartitionByRange(F.col(value)).withColumn("_part", F.spark_partition_id()), "quantile-ranges"
+    )
     parts = ranged.groupBy("_part").agg(F.sum("rows").alias("_part_rows"), F.min(value).alias("_part_min"))
     # one row per partition: bounded by the number of shuffle partitions
     offsets = parts.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewlog.operators.quantiles import lower_quantiles
 from viewlog.schema import DURATION_COLUMNS
+from viewlog.sources.state import materialize
 
 SEGMENT_SEPARATOR = " / "
 # Shares of profile rows at the default usage-tier cut-offs (lower discrete quartiles).
@@ -98,6 +99,8 @@ def add_usage_tier(profile: DataFrame, cutoffs: tuple[int, int] | None = None) -
     """``profile`` with ``total_duration``, ``usage_tier``, ``low_cut`` and ``high_cut`` added."""
     totals = profile.withColumn("total_duration", total_duration(profile))
     if cutoffs is None:
+        # the profile feeds both the cut-offs and the rows: write it once (this runs a job now)
+        totals = materialize(totals, "tier-totals")
         cuts = lower_quantiles(totals, "total_duration", {"low_cut": LOW_SHARE, "high_cut": HIGH_SHARE})
         both = cuts.select(F.struct("low_cut", "high_cut")).scalar()
         low, high = both.getField("low_cut"), both.getField("high_cut")

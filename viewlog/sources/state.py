@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STATE_FOLDER = "viewlog"
 
@@ -43,3 +43,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = state_path(spark, "checkpoints")
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes ``df`` once and
+    stores it columnar; a lost executor re-reads the files instead of
+    recomputing the plan.  Each call makes a new folder.
+    """
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir() or state_path(spark, "checkpoints")
+    path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
