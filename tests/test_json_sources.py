@@ -203,3 +203,23 @@ def test_date_range_prunes_files(spark, scratch):
 def test_empty_folder_gives_typed_empty_result(spark, scratch):
     assert scan_log_folder(spark, []).count() == 0
     assert prof.period_profile(scan_log_folder(spark, []), PERIOD).columns[0] == "contract"
+
+
+def test_streaming_profile_from_landing_json(spark, scratch):
+    from viewlog.streaming.jobs import streaming_period_profile_from_json
+
+    folder = os.path.join(scratch, f"stream-json-{uuid.uuid4().hex}")
+    state = os.path.join(scratch, f"stream-json-state-{uuid.uuid4().hex}")
+    by_day = {}
+    n = 0
+    for contract, days, app, duration in GOLDEN_INPUT:
+        for d in days:
+            n += 1
+            by_day.setdefault(f"202401{d:02d}.json", []).append(envelope(f"r{n}", contract, app, duration))
+    names = sorted(by_day)
+    # files land in two waves; the second run resumes from the checkpoint
+    write_days(folder, {k: by_day[k] for k in names[:7]})
+    streaming_period_profile_from_json(spark, folder, state, max_files=3)
+    write_days(folder, {k: by_day[k] for k in names[7:]})
+    got = {tuple(r) for r in streaming_period_profile_from_json(spark, folder, state, max_files=3).collect()}
+    assert got == GOLDEN_PERIOD

@@ -29,8 +29,8 @@ from viewlog.sources.lines import PARSED_COLUMNS, classify_log_lines
 from viewlog.sources.state import fresh_state_path
 from viewlog.sources.tables import read_table
 from viewlog.streaming.sinks import UpdateLog, run_available
-from viewlog.streaming.sources import line_stream, record_stream
-from viewlog.taxonomy import categorize
+from viewlog.streaming.sources import json_log_stream, line_stream, record_stream
+from viewlog.taxonomy import PERIOD, Preset, categorize
 
 # Days after a log day ends during which its late files still count.
 CLOSE_AFTER_DAYS = 3
@@ -58,7 +58,20 @@ def streaming_period_profile(spark: SparkSession, root: str, state: str | None =
     """
     state = _state(spark, state, "streaming_period_profile")
     preset = load_preset(spark, root, "PERIOD")
-    records = record_stream(spark, root, max_files).where(F.col("contract").isNotNull())
+    return maintain_period_profile(record_stream(spark, root, max_files), preset, state)
+
+
+def streaming_period_profile_from_json(
+    spark: SparkSession, log_folder: str, state: str, max_files: int | None = None, preset: Preset = PERIOD
+) -> DataFrame:
+    """Period profile maintained from daily JSON files as they land in ``log_folder``."""
+    return maintain_period_profile(json_log_stream(spark, log_folder, max_files), preset, state)
+
+
+def maintain_period_profile(records: DataFrame, preset: Preset, state: str) -> DataFrame:
+    """Run the period-profile aggregation over a stream of flat records and return the current profile."""
+    spark = records.sparkSession
+    records = records.where(F.col("contract").isNotNull())
     labelled = categorize(records.select("contract", "log_date", "duration", "app_name"), preset)
     groups = labelled.groupBy("contract", "log_date").agg(
         *category_sums(F.col("category"), F.col("duration")),
