@@ -129,3 +129,18 @@ def test_approx_usage_tier_consistent(spark, medium):
         t = r["total_duration"]
         want = "Low" if t <= low else "Medium" if t <= high else "High"
         assert r["usage_tier"] == want
+
+
+def test_annotate_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from viewlog.operators.activity import annotate
+
+    # made-up records: one contract holds most rows, one row has no contract
+    rows = [(f"r{i}", "HOT" if i % 3 else f"C{i % 7}") for i in range(3000)] + [("rn", None)]
+    records = spark.createDataFrame(rows, "record_id string, contract string")
+    per_key = records.groupBy("contract").agg(F.count(F.lit(1)).alias("n"), F.count(F.lit(1)).alias("_rows"))
+    out = annotate(records, per_key, ["contract"], buckets=8).collect()
+    assert len(out) == len(rows)
+    want = {c: n for c, n in [(r["contract"], r["n"]) for r in per_key.collect()]}
+    assert all(r["n"] == want[r["contract"]] for r in out)

@@ -150,18 +150,48 @@ def retention(pairs: DataFrame, end: dt.date) -> DataFrame:
     )
 
 
-def annotate(records: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
+# Keys holding at least this share of all records are split across salt buckets.
+HOT_SHARE = 0.01
+SALT_BUCKETS = 32
+
+
+def annotate(
+    records: DataFrame,
+    per_key: DataFrame,
+    keys: list[str],
+    rows: str = "_rows",
+    hot_share: float = HOT_SHARE,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
     """Join per-key values back to every record, NULL keys matching NULL keys.
 
-    The joined side has one row per key; Spark's adaptive execution splits a
-    key that holds a large share of the records across several tasks.
+    ``per_key`` has one row per key and a ``rows`` column with the key's
+    record count.  Keys holding at least ``hot_share`` of all records (so at
+    most ``1 / hot_share`` keys: a bounded table, broadcast) are salted: their
+    records spread over ``buckets`` salt values by a hash of the row, and
+    their per-key row is repeated once per salt value.  A key with a third of
+    all records is then joined by ``buckets`` tasks instead of one.  The salt
+    is a deterministic hash, so a retried task salts its rows the same way.
     """
-    cond = None
-    renamed = per_key
+    total = per_key.agg(F.sum(rows)).scalar()
+    hot = per_key.where(F.col(rows) >= total * F.lit(hot_share)).select(
+        *[F.col(k).alias(f"_h_{k}") for k in keys], F.lit(True).alias("_hot")
+    )
+    hot_match = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_h_{k}"))
+        hot_match = c if hot_match is None else hot_match & c
+    flagged = records.join(F.broadcast(hot), hot_match, "left").drop(*[f"_h_{k}" for k in keys])
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*records.columns), F.lit(buckets))).otherwise(F.lit(0))
+    salted = flagged.withColumn("_salt", salt.cast("int")).drop("_hot")
+
+    keyed = per_key.join(F.broadcast(hot), hot_match, "left").drop(*[f"_h_{k}" for k in keys])
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    replicated = keyed.select(*[c for c in per_key.columns if c != rows], F.explode(spread).alias("_k_salt"))
     for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_k_{k}")
+        replicated = replicated.withColumnRenamed(k, f"_k_{k}")
+    cond = salted["_salt"] == replicated["_k_salt"]
     for k in keys:
-        c = records[k].eqNullSafe(renamed[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    joined = records.join(renamed, cond, "left")
-    return joined.drop(*[f"_k_{k}" for k in keys])
+        cond = cond & salted[k].eqNullSafe(replicated[f"_k_{k}"])
+    joined = salted.join(replicated, cond, "left")
+    return joined.drop("_salt", "_k_salt", *[f"_k_{k}" for k in keys])

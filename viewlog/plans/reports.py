@@ -253,8 +253,8 @@ def active_days_window(spark: SparkSession, root: str) -> DataFrame:
     """Every record with its contract's number of distinct active days (NULL contracts one group)."""
     records = load_records(spark, root)
     days = (
-        records.groupBy("contract", "log_date").agg(F.lit(1).alias("_one"))
-        .groupBy("contract").agg(F.count("log_date").alias("active_days"))
+        records.groupBy("contract", "log_date").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("contract").agg(F.count("log_date").alias("active_days"), F.sum("_n").alias("_rows"))
     )
     out = activity.annotate(records, days, ["contract"])
     return out.select("record_id", "contract", "app_name", "duration", "log_date", "active_days")
@@ -269,7 +269,9 @@ FROM records"""
 def daily_activeness_window(spark: SparkSession, root: str) -> DataFrame:
     """Every record with the number of records of the same contract on the same day (0 for NULL contracts)."""
     records = load_records(spark, root)
-    counts = records.groupBy("log_date", "contract").agg(F.count("contract").alias("same_day_records"))
+    counts = records.groupBy("log_date", "contract").agg(
+        F.count("contract").alias("same_day_records"), F.count(F.lit(1)).alias("_rows")
+    )
     out = activity.annotate(records, counts, ["log_date", "contract"])
     return out.select("record_id", "contract", "app_name", "duration", "log_date", "same_day_records")
 
