@@ -154,7 +154,7 @@ FROM profile"""
 
 def segment_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Contracts, share and mean total viewing time per segment of the period profile."""
-    return seg.segment_sizes(period_profile_totals(spark, root))
+    return seg.segment_sizes(period_profile(spark, root))
 
 
 SEGMENT_SIZES_SQL = sql_period_profile() + """
@@ -182,7 +182,7 @@ def usage_tier(spark: SparkSession, root: str, cutoffs: tuple[int, int] | None =
     Cut-offs default to the exact lower quartiles of the totals; ``cutoffs``
     ``(low, high)`` replaces them.
     """
-    return seg.usage_tier(period_profile_totals(spark, root), cutoffs).select(
+    return seg.usage_tier(period_profile(spark, root), cutoffs).select(
         "contract", "total_duration", "usage_tier", "low_cut", "high_cut"
     )
 
@@ -202,11 +202,6 @@ SELECT contract, total AS total_duration,
 FROM profile, cuts"""
 
 
-def period_profile_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The period profile (all columns, totals included)."""
-    return period_profile(spark, root)
-
-
 def category_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of each contract's viewing time per category; NULL shares when the total is not positive."""
     wide = usage.usage_matrix(load_records(spark, root), load_preset(spark, root, "PERIOD"))
