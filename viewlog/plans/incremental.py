@@ -23,6 +23,8 @@ from viewlog.plans.common import load_preset, load_records
 from viewlog.schema import DURATION_COLUMNS
 from viewlog.sources.tables import read_table
 
+# Landing-time window of one batch: a week of files, so a catch-up over a month runs a handful of batches.
+BATCH_HOURS = 7 * 24
 # Largest number of files of one batch sent to every task as a broadcast filter.
 MAX_BROADCAST_FILES = 200_000
 
@@ -52,7 +54,7 @@ def process_batch(spark: SparkSession, root: str, state: str, files: DataFrame,
     return batch_id
 
 
-def run_batches(spark: SparkSession, root: str, cutoff: dt.datetime, state: str, batch_hours: int = 24) -> list[str]:
+def run_batches(spark: SparkSession, root: str, cutoff: dt.datetime, state: str, batch_hours: int = BATCH_HOURS) -> list[str]:
     """Process every landed, uncommitted file with ``landed_at <= cutoff``, oldest window first."""
     files = read_table(spark, root, "landed_files").where(F.col("landed_at") <= F.lit(cutoff))
     done = _committed(spark, state)
@@ -80,7 +82,7 @@ def committed_totals(spark: SparkSession, state: str) -> DataFrame:
     return contract_usage(days).select("contract", *DURATION_COLUMNS, "active_days")
 
 
-def fold_landed_files(spark: SparkSession, root: str, cutoff: dt.datetime, state: str, batch_hours: int = 24) -> DataFrame:
+def fold_landed_files(spark: SparkSession, root: str, cutoff: dt.datetime, state: str, batch_hours: int = BATCH_HOURS) -> DataFrame:
     """Run the pending batches, then return the committed per-contract totals."""
     run_batches(spark, root, cutoff, state, batch_hours)
     totals = committed_totals(spark, state)
