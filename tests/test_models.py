@@ -76,3 +76,12 @@ def test_lookalikes_are_other_contracts_in_the_same_cell(spark, small):
         assert r["contract"] != r["lookalike"]
         per[r["contract"]].append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in per.values())
+
+
+def test_churn_report_matches_training(spark, medium):
+    report = M.churn_model_report(spark, medium).collect()
+    assert len(report) == 1
+    row = report[0]
+    _model, _features, held, auc = M.train_churn_model(spark, medium)
+    assert row["holdout_auc"] == pytest.approx(auc) and row["holdout_rows"] == held.count()
+    assert row["training_rows"] > row["holdout_rows"] > 0
