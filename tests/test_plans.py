@@ -41,3 +41,22 @@ def test_no_python_evaluation_or_cartesian_product(spark, small, name, job):
     plan = physical(job(spark, small))
     for banned in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan, (name, banned)
+
+
+def test_staged_records_need_no_shuffle(spark, small, scratch):
+    import os
+    import uuid
+
+    from viewlog.operators import profiles as prof
+    from viewlog.plans.common import load_preset, load_records
+    from viewlog.sources.staging import stage_records, staged_records
+
+    name = f"records_{uuid.uuid4().hex[:8]}"
+    stage_records(load_records(spark, small), name, buckets=8, path=os.path.join(scratch, name))
+    preset = load_preset(spark, small, "PERIOD")
+    staged = prof.period_profile(staged_records(spark, name), preset)
+    plan = physical(staged)
+    record_side = plan.split("BroadcastExchange")[0]
+    assert "Exchange" not in record_side.replace("AdaptiveSparkPlan", "")
+    plain = prof.period_profile(load_records(spark, small), preset)
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, plain.collect()))
