@@ -15,11 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 STATE_FOLDER = "viewlog"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The SparkContext's checkpoint folder; None when unset or when the session has no local context."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder for durable job state."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -35,16 +43,6 @@ def fresh_state_path(spark: SparkSession, job: str) -> str:
     return state_path(spark, job, uuid.uuid4().hex)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set below :func:`shared_root` only where none is configured."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    path = state_path(spark, "checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder below the shared checkpoint folder and read it back.
 
@@ -53,7 +51,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     recomputing the plan.  Each call makes a new folder.
     """
     spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir() or state_path(spark, "checkpoints")
+    root = _context_checkpoint_dir(spark) or state_path(spark, "checkpoints")
     path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
