@@ -60,3 +60,16 @@ def test_staged_records_need_no_shuffle(spark, small, scratch):
     assert "Exchange" not in record_side.replace("AdaptiveSparkPlan", "")
     plain = prof.period_profile(load_records(spark, small), preset)
     assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_command_line_runs_a_job(spark, small, scratch):
+    import os
+    import uuid
+
+    from viewlog.__main__ import main
+
+    out = os.path.join(scratch, f"cli-{uuid.uuid4().hex}")
+    main(["daily_profile", small, out, "--start", "2024-03-01", "--end", "2024-03-03", "--partition-by", "log_date"])
+    stored = spark.read.parquet(out)
+    assert {str(r[0]) for r in stored.select("log_date").distinct().collect()} <= {"2024-03-01", "2024-03-02"}
+    assert stored.count() > 0
