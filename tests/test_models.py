@@ -68,14 +68,19 @@ def test_taste_clusters_cover_profiles(spark, small):
     assert len({r["contract"] for r in rows}) == len(rows)
 
 
-def test_lookalikes_are_other_contracts_in_the_same_cell(spark, small):
+def test_lookalikes_are_ranked_other_contracts(spark, small):
     rows = M.lookalike_contracts(spark, small).collect()
-    assert rows
+    mix = {r["contract"]: r for r in M.period_mix(spark, small).collect()}
     per = defaultdict(list)
     for r in rows:
         assert r["contract"] != r["lookalike"]
-        per[r["contract"]].append(r["rank"])
-    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in per.values())
+        per[r["contract"]].append((r["rank"], r["similarity"]))
+    assert set(per) == set(mix)
+    for ranks in per.values():
+        ranks.sort()
+        assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) == 5
+        sims = [s for _, s in ranks if s is not None]
+        assert sims == sorted(sims, reverse=True)
 
 
 def test_churn_report_matches_training(spark, medium):
