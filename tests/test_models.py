@@ -65,6 +65,10 @@ def test_components_against_brute_force(spark):
 def test_taste_clusters_cover_profiles(spark, small):
     rows = M.taste_clusters(spark, small).collect()
     assert rows and all(0 <= r["cluster"] < 6 for r in rows)
+    labels = {}
+    for r in rows:
+        assert labels.setdefault(r["cluster"], r["cluster_label"]) == r["cluster_label"]
+    assert all(label.split()[0] in ("tv", "film", "entertainment", "children", "sport") for label in labels.values())
     assert len({r["contract"] for r in rows}) == len(rows)
 
 
