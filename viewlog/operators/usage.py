@@ -136,11 +136,13 @@ def drop_unmapped(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("category").isNotNull())
 
 
-def pivot_categories(long: DataFrame) -> DataFrame:
-    """Long ``(contract, category, total_duration)`` to one zero-filled column per category.
+def pivot_categories(long: DataFrame, fill: bool = True) -> DataFrame:
+    """Long ``(contract, category, total_duration)`` to one column per category.
 
     The category values come from the schema, so no extra pass discovers them
-    and all five columns always exist.
+    and all five columns always exist.  A category the contract never watched
+    is 0 with ``fill`` and NULL without.
     """
     wide = long.groupBy("contract").pivot("category", list(CATEGORIES)).agg(F.sum("total_duration"))
-    return wide.select("contract", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(duration_column(c)) for c in CATEGORIES])
+    cols = [F.coalesce(F.col(c), F.lit(0)) if fill else F.col(c) for c in CATEGORIES]
+    return wide.select("contract", *[c.cast("bigint").alias(duration_column(k)) for c, k in zip(cols, CATEGORIES)])

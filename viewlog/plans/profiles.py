@@ -455,8 +455,7 @@ def category_pivot(spark: SparkSession, root: str) -> DataFrame:
     pass to discover them and always has five columns.
     """
     long = usage.category_totals(load_records(spark, root), load_preset(spark, root, "PERIOD"))
-    wide = long.groupBy("contract").pivot("category", list(CATEGORIES)).agg(F.first("total_duration"))
-    return wide.select("contract", *[F.col(k).alias(duration_column(k)) for k in CATEGORIES])
+    return usage.pivot_categories(long, fill=False)
 
 
 CATEGORY_PIVOT_SQL = "WITH " + RECORDS_CTE + "," + preset_cte("PERIOD") + """,

@@ -15,6 +15,7 @@ from viewlog.functions.dates import log_date_of
 from viewlog.functions.labels import activeness
 from viewlog.operators import activity, approx, devices, quality
 from viewlog.operators.segments import total_duration
+from viewlog.operators.usage import distinct_apps as distinct_app_counts
 from viewlog.operators.usage import period_usage
 from viewlog.plans.common import (
     PERIOD_END,
@@ -397,8 +398,7 @@ SELECT record_id, contract, mac, duration, app_name, log_date, copies FROM ranke
 
 def distinct_apps(spark: SparkSession, root: str) -> DataFrame:
     """Every app code present (NULL included) among records with a payload, with its record count."""
-    records = load_records(spark, root).where(F.col("has_source"))
-    return records.groupBy("app_name").agg(F.count(F.lit(1)).alias("records"))
+    return distinct_app_counts(load_records(spark, root))
 
 
 DISTINCT_APPS_SQL = "WITH " + RECORDS_CTE + """
