@@ -73,3 +73,16 @@ def test_command_line_runs_a_job(spark, small, scratch):
     stored = spark.read.parquet(out)
     assert {str(r[0]) for r in stored.select("log_date").distinct().collect()} <= {"2024-03-01", "2024-03-02"}
     assert stored.count() > 0
+
+
+def test_period_profile_over_a_period(spark, small):
+    import datetime as dt
+
+    from tests.compare import assert_same
+    from viewlog.plans.common import sql_period_profile
+
+    sql = sql_period_profile("r.log_date >= DATE '2024-03-01' AND r.log_date < DATE '2024-03-31'") + """
+SELECT contract, activeness, entertainment_duration, film_duration, sport_duration, children_duration,
+       tv_duration, most_watch, taste FROM profile"""
+    df = profiles.period_profile(spark, small, start=dt.date(2024, 3, 1), end=dt.date(2024, 3, 31))
+    assert_same(df, small, sql)

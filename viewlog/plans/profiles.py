@@ -33,19 +33,27 @@ from viewlog.plans.common import (
 )
 from viewlog.schema import CATEGORIES, DURATION_COLUMNS, duration_column
 from viewlog.sources.json_logs import check_range, in_range
+from viewlog.sources.records import in_period
 from viewlog.sources.sinks import write_table
 from viewlog.taxonomy import categorize
 
 # ---------------------------------------------------------------- period profile
 
 
-def period_profile(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Period profile of every contract over all landed records.
+def period_profile(
+    spark: SparkSession,
+    root: str,
+    output: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Period profile of every contract over all landed records, or over the file dates ``[start, end)``.
 
     Writes the profile as Parquet to ``output`` when given.  For landing
     folders of raw JSON files use :func:`period_profile_from_json`.
     """
-    profile = prof.period_profile(load_records(spark, root), load_preset(spark, root, "PERIOD"))
+    records = in_period(load_records(spark, root), start, end)
+    profile = prof.period_profile(records, load_preset(spark, root, "PERIOD"))
     if output is not None:
         write_table(profile, output)
     return profile
