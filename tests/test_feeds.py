@@ -51,3 +51,18 @@ def test_classify_hand_made_lines(spark):
         assert r["reason"] == reason, (i, r)
         if reason != "not_json":
             assert r["duration"] == duration and r["contract"] == contract, (i, r)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_accepted_and_quarantined_partition_the_lines(spark, request, folder, scratch):
+    import os
+    import uuid
+
+    root = request.getfixturevalue(folder)
+    accepted_out = os.path.join(scratch, f"accepted-{uuid.uuid4().hex}")
+    quarantine_out = os.path.join(scratch, f"quarantine-{uuid.uuid4().hex}")
+    FE.quarantine_log_lines(spark, root, accepted_out, quarantine_out)
+    accepted = [(r["file_path"], r["line_no"]) for r in spark.read.parquet(accepted_out).collect()]
+    rejected = [(r["file_path"], r["line_no"]) for r in spark.read.parquet(quarantine_out).collect()]
+    lines = [(r["file_path"], r["line_no"]) for r in spark.read.parquet(f"{root}/log_lines.parquet").collect()]
+    assert sorted(accepted + rejected) == sorted(lines)
