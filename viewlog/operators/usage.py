@@ -33,14 +33,14 @@ def totals_of(df: DataFrame) -> dict[str, Column]:
     return {c: F.col(duration_column(c)) for c in CATEGORIES}
 
 
-def contract_day_usage(records: DataFrame, preset: Preset = PERIOD) -> DataFrame:
-    """One row per ``(contract, log_date)``: five category sums, mapped and all records.
+def contract_day_usage(records: DataFrame, preset: Preset = PERIOD, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``(*keys, contract, log_date)``: five category sums, mapped and all records.
 
     NULL contracts and NULL dates form groups of their own; callers filter.
     Sums are NULL when the group has no mapped duration.
     """
-    labelled = categorize(records.select("contract", "log_date", "duration", "app_name"), preset)
-    return labelled.groupBy("contract", "log_date").agg(
+    labelled = categorize(records.select(*keys, "contract", "log_date", "duration", "app_name"), preset)
+    return labelled.groupBy(*keys, "contract", "log_date").agg(
         *category_sums(F.col("category"), F.col("duration")),
         F.count("category").alias("mapped_records"),
         F.count(F.lit(1)).alias("records"),

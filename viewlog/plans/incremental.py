@@ -1,12 +1,13 @@
 """Restartable, exactly-once folding of newly landed files into running per-contract totals.
 
 The ``landed_files`` listing says when each file became visible.  Files are
-taken in landing-time windows (batches) up to a cut-off.  For each batch the
-per-(contract, day) partial sums of its records are written to a new folder,
-then its files are appended to the commit log naming that folder.  Only
-folders named in the commit log are ever read, and only files absent from it
-are ever processed, so the outcome is the same whether the job runs once,
-stops anywhere, or is run again.
+taken in landing-time windows (batches) up to a cut-off.  One run reads the
+records of all its pending files in a single scan, writes each batch's
+per-(contract, day) partial sums to its own folder, then appends the files
+with their batch to the commit log.  Only batches named in the commit log
+are ever read, and only files absent from it are ever processed, so the
+outcome is the same whether the job runs once, stops anywhere, or is run
+again.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql.utils import AnalysisException
 from viewlog.operators.usage import contract_day_usage, contract_usage
 from viewlog.plans.common import load_preset, load_records
 from viewlog.schema import DURATION_COLUMNS
+from viewlog.sources.state import materialize
 from viewlog.sources.tables import read_table
 
 # Landing-time window of one batch: a week of files, so a catch-up over a month runs a handful of batches.
 BATCH_HOURS = 7 * 24
-# Largest number of files of one batch sent to every task as a broadcast filter.
+# Largest number of pending files sent to every task as a broadcast filter.
 MAX_BROADCAST_FILES = 200_000
 
 
@@ -36,35 +38,39 @@ def _committed(spark: SparkSession, state: str) -> DataFrame | None:
         return None
 
 
-def _batch_files(batch: DataFrame) -> DataFrame:
-    """The batch's file list, broadcast when its size is within bound, else joined by shuffle."""
-    n = batch.limit(MAX_BROADCAST_FILES + 1).count()
-    return F.broadcast(batch) if n <= MAX_BROADCAST_FILES else batch
-
-
-def process_batch(spark: SparkSession, root: str, state: str, files: DataFrame, window: int) -> str:
-    """Write the partial sums of one batch of files, then commit its files; return the batch id."""
-    batch_id = f"w{window:010d}-{uuid.uuid4().hex[:12]}"
-    records = load_records(spark, root).where(F.col("contract").isNotNull())
-    mine = records.join(_batch_files(files.select("file_path")), "file_path", "left_semi")
-    partial = contract_day_usage(mine, load_preset(spark, root, "PERIOD"))
-    partial.write.mode("errorifexists").parquet(f"{state}/totals/batch={batch_id}")
-    commits = files.select("file_path", F.lit(batch_id).alias("batch"), F.current_timestamp().alias("committed_at"))
-    commits.write.mode("append").parquet(f"{state}/commits")
-    return batch_id
+def _batch_files(files: DataFrame) -> DataFrame:
+    """The pending file list, broadcast when its size is within bound, else joined by shuffle."""
+    n = files.limit(MAX_BROADCAST_FILES + 1).count()
+    return F.broadcast(files) if n <= MAX_BROADCAST_FILES else files
 
 
 def run_batches(spark: SparkSession, root: str, cutoff: dt.datetime, state: str, batch_hours: int = BATCH_HOURS) -> list[str]:
-    """Process every landed, uncommitted file with ``landed_at <= cutoff``, oldest window first."""
+    """Process every landed, uncommitted file with ``landed_at <= cutoff``; return the new batch ids.
+
+    Batches are landing-time windows of ``batch_hours``.  All pending
+    batches share one scan of the records: partial sums are grouped by
+    batch too and written partitioned by batch, and the commit that follows
+    makes them visible.
+    """
     files = read_table(spark, root, "landed_files").where(F.col("landed_at") <= F.lit(cutoff))
     done = _committed(spark, state)
     if done is not None:
         files = files.join(done.select("file_path"), "file_path", "left_anti")
+    run = f"r{uuid.uuid4().hex[:12]}"
     window = F.floor(F.unix_seconds(F.col("landed_at")) / F.lit(batch_hours * 3600)).cast("bigint")
-    files = files.select("file_path", window.alias("window"))
+    batch = F.concat(F.lit("w"), F.lpad(window.cast("string"), 10, "0"), F.lit(f"-{run}"))
+    pending = materialize(files.select("file_path", batch.alias("batch")), "incremental-pending")
     # one value per landing window: the orchestration list, not data
-    windows = sorted(r["window"] for r in files.select("window").distinct().collect())
-    return [process_batch(spark, root, state, files.where(F.col("window") == w), w) for w in windows]
+    batches = sorted(r["batch"] for r in pending.select("batch").distinct().collect())
+    if not batches:
+        return []
+    records = load_records(spark, root).where(F.col("contract").isNotNull())
+    mine = records.join(_batch_files(pending), "file_path")
+    partial = contract_day_usage(mine, load_preset(spark, root, "PERIOD"), keys=("batch",))
+    partial.write.mode("errorifexists").partitionBy("batch").parquet(f"{state}/totals/run={run}")
+    commits = pending.select("file_path", "batch", F.current_timestamp().alias("committed_at"))
+    commits.write.mode("append").parquet(f"{state}/commits")
+    return batches
 
 
 def committed_totals(spark: SparkSession, state: str) -> DataFrame:
