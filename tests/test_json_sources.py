@@ -223,3 +223,28 @@ def test_streaming_profile_from_landing_json(spark, scratch):
     write_days(folder, {k: by_day[k] for k in names[7:]})
     got = {tuple(r) for r in streaming_period_profile_from_json(spark, folder, state, max_files=3).collect()}
     assert got == GOLDEN_PERIOD
+
+
+def test_incremental_folding_of_a_landing_folder(spark, golden_folder, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from viewlog.operators.usage import period_usage
+    from viewlog.plans.incremental import fold_landing_folder
+
+    names = sorted(os.listdir(golden_folder))
+    # made-up landing times: each daily file lands three hours after its day ends
+    listing = spark.createDataFrame(
+        [(os.path.join(golden_folder, n), dt.datetime(2024, 1, int(n[6:8]), 3, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)) for n in names],
+        "file_path string, landed_at timestamp",
+    )
+    state = os.path.join(scratch, f"incr-json-{uuid.uuid4().hex}")
+    fold_landing_folder(spark, listing, dt.datetime(2024, 1, 6, tzinfo=dt.timezone.utc), state)
+    fold_landing_folder(spark, listing, dt.datetime(2024, 1, 6, tzinfo=dt.timezone.utc), state)
+    got = fold_landing_folder(spark, listing, dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc), state)
+    records = scan_log_folder(spark, golden_folder).where(F.col("contract").isNotNull())
+    want = {(r["contract"], r["tv_duration"], r["active_days"]) for r in period_usage(records, PERIOD).collect()}
+    rows = {(r["contract"], r["tv_duration"], r["active_days"]) for r in got.collect()}
+    # incremental totals also list contracts without a mapped record (all-unmapped contracts)
+    assert want <= rows and {c for c, _, _ in rows} - {c for c, _, _ in want} <= {"JVONLY", "NOAPP"}

@@ -21,7 +21,9 @@ from pyspark.sql.utils import AnalysisException
 
 from viewlog.operators.usage import contract_day_usage, contract_usage
 from viewlog.plans.common import load_preset, load_records
+from viewlog.taxonomy import PERIOD, Preset
 from viewlog.schema import DURATION_COLUMNS
+from viewlog.sources.json_logs import scan_log_folder
 from viewlog.sources.state import materialize
 from viewlog.sources.tables import read_table
 
@@ -97,3 +99,54 @@ def fold_landed_files(spark: SparkSession, root: str, cutoff: dt.datetime, state
             [], "contract string, " + ", ".join(f"{c} bigint" for c in DURATION_COLUMNS) + ", active_days bigint"
         )
     return totals
+
+
+def run_json_batches(
+    spark: SparkSession,
+    listing: DataFrame,
+    cutoff: dt.datetime,
+    state: str,
+    preset: Preset = PERIOD,
+    batch_hours: int = BATCH_HOURS,
+    max_paths: int = MAX_BROADCAST_FILES,
+) -> list[str]:
+    """As :func:`run_batches`, for a landing folder: read only the pending JSON files themselves.
+
+    ``listing`` has ``file_path`` (readable paths) and ``landed_at``.  Each
+    pending batch's paths are read with the declared envelope schema, at most
+    ``max_paths`` per read, and its partial sums written; the commit follows
+    once every batch of the run is written.
+    """
+    files = listing.where(F.col("landed_at") <= F.lit(cutoff))
+    done = _committed(spark, state)
+    if done is not None:
+        files = files.join(done.select("file_path"), "file_path", "left_anti")
+    run = f"r{uuid.uuid4().hex[:12]}"
+    window = F.floor(F.unix_seconds(F.col("landed_at")) / F.lit(batch_hours * 3600)).cast("bigint")
+    batch = F.concat(F.lit("w"), F.lpad(window.cast("string"), 10, "0"), F.lit(f"-{run}"))
+    pending = materialize(files.select("file_path", batch.alias("batch")), "incremental-pending")
+    batches = sorted(r["batch"] for r in pending.select("batch").distinct().collect())
+    for b in batches:
+        # the paths of one landing window: a file listing, read in bounded chunks
+        paths = [r["file_path"] for r in pending.where(F.col("batch") == b).select("file_path").collect()]
+        for i in range(0, len(paths), max_paths):
+            records = scan_log_folder(spark, paths[i : i + max_paths]).where(F.col("contract").isNotNull())
+            partial = contract_day_usage(records, preset).withColumn("batch", F.lit(b))
+            partial.write.mode("append").partitionBy("batch").parquet(f"{state}/totals/run={run}")
+    if batches:
+        commits = pending.select("file_path", "batch", F.current_timestamp().alias("committed_at"))
+        commits.write.mode("append").parquet(f"{state}/commits")
+    return batches
+
+
+def fold_landing_folder(
+    spark: SparkSession,
+    listing: DataFrame,
+    cutoff: dt.datetime,
+    state: str,
+    preset: Preset = PERIOD,
+    batch_hours: int = BATCH_HOURS,
+) -> DataFrame | None:
+    """Fold the newly landed JSON files of ``listing`` into the running totals at ``state`` and return them."""
+    run_json_batches(spark, listing, cutoff, state, preset, batch_hours)
+    return committed_totals(spark, state)
