@@ -61,3 +61,25 @@ def test_daily_totals_resume_after_restart(spark, landing, scratch):
     rows = {r["log_date"]: (r["active_contracts"], r["records"]) for r in result.collect()}
     batch = J.streaming_daily_active_contracts(spark, root)
     assert rows == {r["log_date"]: (r["active_contracts"], r["records"]) for r in batch.collect()}
+
+
+def test_update_log_compaction_keeps_current_rows(spark, scratch):
+    from viewlog.streaming.sinks import UpdateLog
+
+    sink = UpdateLog(os.path.join(scratch, f"log-{uuid.uuid4().hex}"))
+    # made-up updates of three keys over four batches; batch 2 is replayed after a failure
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 5), ("b", 3)],
+        [("c", 6)],
+    ]
+    for i, rows in enumerate(batches[:3]):
+        sink(spark.createDataFrame(rows, "k string, v bigint"), i)
+    sink(spark.createDataFrame(batches[2], "k string, v bigint"), 2)
+    assert {tuple(r) for r in sink.current(spark, ["k"]).collect()} == {("a", 2), ("b", 3), ("c", 5)}
+    sink.compact(spark, ["k"])
+    assert sink.batches_since_snapshot(spark) == 0
+    sink(spark.createDataFrame(batches[3], "k string, v bigint"), 3)
+    assert sink.batches_since_snapshot(spark) == 1
+    assert {tuple(r) for r in sink.current(spark, ["k"]).collect()} == {("a", 2), ("b", 3), ("c", 6)}

@@ -28,7 +28,7 @@ from viewlog.schema import PERIOD_PROFILE_COLUMNS
 from viewlog.sources.lines import PARSED_COLUMNS, classify_log_lines
 from viewlog.sources.state import fresh_state_path
 from viewlog.sources.tables import read_table
-from viewlog.streaming.sinks import UpdateLog, run_available
+from viewlog.streaming.sinks import UpdateLog, current_compacted, run_available
 from viewlog.streaming.sources import json_log_stream, line_stream, record_stream
 from viewlog.taxonomy import PERIOD, Preset, categorize
 
@@ -80,7 +80,7 @@ def maintain_period_profile(records: DataFrame, preset: Preset, state: str) -> D
     )
     sink = UpdateLog(f"{state}/groups")
     run_available(groups.writeStream.outputMode("update").foreachBatch(sink), f"{state}/checkpoint")
-    current = sink.current(spark, ["contract", "log_date"])
+    current = current_compacted(sink, spark, ["contract", "log_date"])
     if current is None:
         return _empty(spark, "contract string, activeness string, " + ", ".join(f"{c} bigint" for c in PERIOD_PROFILE_COLUMNS[2:7]) + ", most_watch string, taste string")
     usage = contract_usage(current).where(F.col("mapped_records") > 0)
@@ -109,7 +109,7 @@ def streaming_daily_category_totals(spark: SparkSession, root: str, state: str |
     )
     sink = UpdateLog(f"{state}/totals")
     run_available(totals.writeStream.outputMode("update").foreachBatch(sink), f"{state}/checkpoint")
-    current = sink.current(spark, ["log_date", "category"])
+    current = current_compacted(sink, spark, ["log_date", "category"])
     if current is None:
         return _empty(spark, "log_date date, category string, records bigint, total_duration bigint")
     return current.select("log_date", "category", "records", "total_duration")
@@ -131,7 +131,7 @@ def streaming_daily_active_contracts(spark: SparkSession, root: str, state: str
     groups = records.groupBy("log_date", "contract").agg(F.count(F.lit(1)).alias("records"))
     sink = UpdateLog(f"{state}/groups")
     run_available(groups.writeStream.outputMode("update").foreachBatch(sink), f"{state}/checkpoint")
-    current = sink.current(spark, ["log_date", "contract"])
+    current = current_compacted(sink, spark, ["log_date", "contract"])
     if current is None:
         return _empty(spark, "log_date date, active_contracts bigint, records bigint")
     return current.groupBy("log_date").agg(
@@ -186,7 +186,7 @@ def streaming_totals_with_lateness(
         late_rows.writeStream.outputMode("append").format("parquet").option("path", f"{state}/late"),
         f"{state}/checkpoint-late",
     )
-    current = sink.current(spark, ["log_date", "contract"])
+    current = current_compacted(sink, spark, ["log_date", "contract"])
     if current is None:
         return _empty(spark, "log_date date, records bigint, contracts bigint, total_duration bigint, dropped_rows bigint")
     per_day = current.groupBy("log_date").agg(

@@ -7,6 +7,10 @@ after a failure lands in another folder; readers take one committed copy per
 batch id and, per key, the row of the latest batch.  The result is the
 aggregation's current table, whatever failures or restarts happened, and no
 file is ever rewritten or deleted.
+
+:meth:`UpdateLog.compact` writes the current rows as a snapshot and commits
+it like a batch; readers start from the newest snapshot, so what a read
+scans stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -24,22 +28,38 @@ class UpdateLog:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         token = uuid.uuid4().hex[:12]
-        rows = batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).withColumn("_token", F.lit(token))
-        rows.write.mode("errorifexists").parquet(f"{self.path}/data/attempt=b{batch_id:012d}-{token}")
-        spark = batch.sparkSession
-        commit = spark.createDataFrame([(batch_id, token)], "batch_id bigint, token string")
+        tagged = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).withColumn("_token", F.lit(token))
+        tagged.write.mode("errorifexists").parquet(f"{self.path}/data/attempt={kind[0]}{batch_id:012d}-{token}")
+        spark = rows.sparkSession
+        commit = spark.createDataFrame([(batch_id, token, kind)], "batch_id bigint, token string, kind string")
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
-    def current(self, spark: SparkSession, keys: list[str]) -> DataFrame | None:
-        """Latest committed row of every key, or None before the first commit."""
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self._write(batch, batch_id, "batch")
+
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
-            commits = spark.read.parquet(f"{self.path}/commits")
-            data = spark.read.parquet(f"{self.path}/data")
+            return spark.read.parquet(f"{self.path}/commits")
         except AnalysisException:
             return None
-        chosen = commits.groupBy("batch_id").agg(F.min("token").alias("token"))
+
+    def current(self, spark: SparkSession, keys: list[str]) -> DataFrame | None:
+        """Latest committed row of every key, or None before the first commit.
+
+        Reads the newest snapshot and the batches committed after it.
+        """
+        commits = self._commits(spark)
+        if commits is None:
+            return None
+        snapshot = commits.where(F.col("kind") == "snapshot").agg(F.max("batch_id")).scalar()
+        # one copy per batch id; a snapshot wins over a batch of the same id
+        chosen = commits.where(
+            ((F.col("kind") == "batch") & (F.col("batch_id") > F.coalesce(snapshot, F.lit(-1))))
+            | ((F.col("kind") == "snapshot") & (F.col("batch_id") == snapshot))
+        ).groupBy("batch_id").agg(F.min(F.struct((F.col("kind") != "snapshot").alias("k"), "token"))["token"].alias("token"))
+        data = spark.read.parquet(f"{self.path}/data")
         rows = data.join(
             chosen.withColumnRenamed("batch_id", "_batch_id").withColumnRenamed("token", "_token"),
             ["_batch_id", "_token"],
@@ -48,6 +68,34 @@ class UpdateLog:
         latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_batch_id").desc()))
         return rows.withColumn("_rn", latest).where(F.col("_rn") == 1).drop("_rn", "_batch_id", "_token", "attempt")
 
+    def batches_since_snapshot(self, spark: SparkSession) -> int:
+        """Committed batches newer than the newest snapshot."""
+        commits = self._commits(spark)
+        if commits is None:
+            return 0
+        snapshot = commits.where(F.col("kind") == "snapshot").agg(F.max("batch_id")).scalar()
+        newer = commits.where((F.col("kind") == "batch") & (F.col("batch_id") > F.coalesce(snapshot, F.lit(-1))))
+        return newer.select("batch_id").distinct().count()
+
+    def compact(self, spark: SparkSession, keys: list[str]) -> None:
+        """Commit the current rows as a snapshot at the newest committed batch id."""
+        commits = self._commits(spark)
+        if commits is None:
+            return
+        newest = commits.agg(F.max("batch_id")).first()[0]
+        self._write(self.current(spark, keys), int(newest), "snapshot")
+
+
+# Compact an update log once this many batches were committed after its newest snapshot.
+COMPACT_AFTER = 50
+
+
+def current_compacted(sink: UpdateLog, spark: SparkSession, keys: list[str], every: int = COMPACT_AFTER) -> DataFrame | None:
+    """The sink's current rows, compacting it first when enough batches piled up since its last snapshot."""
+    if sink.batches_since_snapshot(spark) >= every:
+        sink.compact(spark, keys)
+    return sink.current(spark, keys)
+
 
 def run_available(query_builder, checkpoint: str):
     """Start a streaming writer on all data available now, wait for it, and return the query."""
