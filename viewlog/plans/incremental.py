@@ -75,19 +75,74 @@ def run_batches(spark: SparkSession, root: str, cutoff: dt.datetime, state: str,
     return batches
 
 
-def committed_totals(spark: SparkSession, state: str) -> DataFrame:
-    """Per contract: the five category sums and distinct active days over all committed batches."""
-    done = _committed(spark, state)
-    if done is None:
-        return None
-    parts = spark.read.parquet(f"{state}/totals")
-    parts = parts.join(done.select("batch").distinct(), "batch", "left_semi")
-    days = parts.groupBy("contract", "log_date").agg(
+# Write a snapshot of the committed sums once this many committed batches are not yet in one.
+COMPACT_AFTER = 20
+
+
+def _sums(df: DataFrame) -> DataFrame:
+    """Per-(contract, log_date) sums of partial rows."""
+    return df.groupBy("contract", "log_date").agg(
         *[F.sum(c).alias(c) for c in DURATION_COLUMNS],
         F.sum("mapped_records").alias("mapped_records"),
         F.sum("records").alias("records"),
     )
-    return contract_usage(days).select("contract", *DURATION_COLUMNS, "active_days")
+
+
+def _latest_snapshot(spark: SparkSession, state: str) -> str | None:
+    try:
+        log = spark.read.parquet(f"{state}/snapshots/log")
+    except AnalysisException:
+        return None
+    return log.agg(F.max("snapshot")).first()[0]
+
+
+def _uncovered(spark: SparkSession, state: str, snapshot: str | None) -> DataFrame:
+    """Committed batches that the snapshot does not hold."""
+    batches = _committed(spark, state).select("batch").distinct()
+    if snapshot is None:
+        return batches
+    log = spark.read.parquet(f"{state}/snapshots/log").where(F.col("snapshot") == F.lit(snapshot))
+    covered = log.select(F.explode("covered").alias("batch"))
+    return batches.join(covered, "batch", "left_anti")
+
+
+def committed_days(spark: SparkSession, state: str) -> DataFrame | None:
+    """Per-(contract, log_date) sums over all committed batches: the newest snapshot plus the batches after it."""
+    if _committed(spark, state) is None:
+        return None
+    snapshot = _latest_snapshot(spark, state)
+    parts = spark.read.parquet(f"{state}/totals").join(_uncovered(spark, state, snapshot), "batch", "left_semi")
+    cols = ["contract", "log_date", *DURATION_COLUMNS, "mapped_records", "records"]
+    parts = parts.select(*cols)
+    if snapshot is not None:
+        parts = parts.unionByName(spark.read.parquet(f"{state}/snapshots/data/snapshot={snapshot}").select(*cols))
+    return _sums(parts)
+
+
+def compact(spark: SparkSession, state: str) -> str | None:
+    """Write the committed sums as a snapshot naming the batches it covers; return its id."""
+    days = committed_days(spark, state)
+    if days is None:
+        return None
+    snapshot = dt.datetime.now(dt.timezone.utc).strftime("s%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+    covered = _committed(spark, state).agg(F.collect_set("batch").alias("covered"))
+    days.write.mode("errorifexists").parquet(f"{state}/snapshots/data/snapshot={snapshot}")
+    entry = covered.select(F.lit(snapshot).alias("snapshot"), "covered", F.current_timestamp().alias("created_at"))
+    entry.coalesce(1).write.mode("append").parquet(f"{state}/snapshots/log")
+    return snapshot
+
+
+def committed_totals(spark: SparkSession, state: str, compact_after: int = COMPACT_AFTER) -> DataFrame | None:
+    """Per contract: the five category sums and distinct active days over all committed batches.
+
+    Compacts first when ``compact_after`` committed batches are outside the
+    newest snapshot, so a read scans one snapshot and a few batches.
+    """
+    if _committed(spark, state) is None:
+        return None
+    if _uncovered(spark, state, _latest_snapshot(spark, state)).count() >= compact_after:
+        compact(spark, state)
+    return contract_usage(committed_days(spark, state)).select("contract", *DURATION_COLUMNS, "active_days")
 
 
 def fold_landed_files(spark: SparkSession, root: str, cutoff: dt.datetime, state: str, batch_hours: int = BATCH_HOURS) -> DataFrame:
