@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewlog.sources.state import materialize
+
 
 def active_pairs(records: DataFrame) -> DataFrame:
     """Distinct ``(contract, log_date)`` of records with both set."""
@@ -172,7 +174,10 @@ def annotate(
     their per-key row is repeated once per salt value.  A key with a third of
     all records is then joined by ``buckets`` tasks instead of one.  The salt
     is a deterministic hash, so a retried task salts its rows the same way.
+    The per-key table feeds three parts of the plan, so it is written once
+    to the shared checkpoint folder first (one row per key).
     """
+    per_key = materialize(per_key, "annotate-keys")
     total = per_key.agg(F.sum(rows)).scalar()
     hot = per_key.where(F.col(rows) >= total * F.lit(hot_share)).select(
         *[F.col(k).alias(f"_h_{k}") for k in keys], F.lit(True).alias("_hot")
