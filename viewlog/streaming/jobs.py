@@ -8,7 +8,9 @@ the same ``state`` resumes from the checkpoint and folds in only what landed
 since, and returns the sink's current result as a batch DataFrame.
 
 For a long-running deployment, start the same writers with a processing-time
-trigger instead; the sinks and the final read are the same.
+trigger instead; the sinks and the final read are the same.  Update logs
+compact themselves into a snapshot every ``COMPACT_AFTER`` batches when read,
+so reads stay bounded.
 """
 
 from __future__ import annotations
