@@ -123,7 +123,7 @@ def score(df: DataFrame, model: FactorizationMachine, text: str = "text") -> Dat
         scores = np.empty(len(texts))
         for n, value in enumerate(texts):
             words = set(_WORDS(value.lower())) if value else set()
-            for word in words - place.keys():
+            for word in words.difference(place):
                 place[word] = known.column.get(zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS, -1)
             scores[n] = known.score(list({place[word] for word in words} - {-1}))
             if len(place) > 1_000_000:
