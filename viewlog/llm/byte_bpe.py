@@ -32,9 +32,9 @@ from viewlog.sources.tables import read_table
 #: Split pattern of the public 50k byte-level vocabulary: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 300_000
 #: Text encoded at a time; new words of a slice share one pass over the merges.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -160,7 +160,7 @@ class Encoder:
     def places(self, keys: list[str], pieces_of) -> np.ndarray:
         """Each key's place in the store, encoding new keys; -1 where ``pieces_of`` gives None."""
         new = [(key, pieces) for key in keys if key not in self.index and (pieces := pieces_of(key)) is not None]
-        words = list({piece for _, row in new for piece in row} - self.words.keys())
+        words = list({piece for _, row in new for piece in row}.difference(self.words))
         self.words.update(zip(words, self.replay.encode([word.encode() for word in words])))
         rows = [b"".join(map(self.words.__getitem__, row)) for _, row in new]
         first = len(self.index)
