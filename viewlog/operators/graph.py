@@ -1,12 +1,11 @@
-"""Connected components of the contract-device graph (households linked by shared boxes).
-
-Min-label propagation on DataFrames: every contract starts with itself as
-label; each round a device takes the smallest label of its contracts and a
-contract the smallest label of its devices, until no label changes.  Every
-round is one pair of aggregations over the link table (no pair of contracts
-is ever generated), and the label table is written to the shared checkpoint
-folder each round, so the lineage stays short and a lost executor costs one
-round at most.
+"""Connected components of the graph between nodes and the items they share (such as contracts and devices).
+
+Every node starts with itself as label.  In a round, an item takes the smallest
+label of its nodes, a node the smallest label of its items, and every label is
+replaced by the label that its own node has by then.  The last step lets labels
+travel in growing leaps, so a long chain needs few rounds.  No pair of nodes is
+ever generated.  The label table is written to the shared checkpoint folder each
+round, so the lineage stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -16,29 +15,27 @@ from pyspark.sql import functions as F
 
 from viewlog.sources.state import materialize
 
-MAX_ROUNDS = 100
-
 
-def components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, component)`` with the component's smallest node as its id.
 
     ``nodes``: column ``node``; ``links``: columns ``node`` and ``via`` (a
     shared item such as a device).  Nodes without links are components of
-    their own.  Raises if ``max_rounds`` rounds do not reach a fixed point.
+    their own.
     """
-    links = materialize(links.select("node", "via").distinct(), "household-links")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "household-labels")
-    for _ in range(max_rounds):
+    links = materialize(links.select("node", "via").distinct(), "component-links")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "component-labels")
+    while True:
         via_label = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("via_label"))
         offered = links.join(via_label, "via").groupBy("node").agg(F.min("via_label").alias("offered"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("offered") < F.col("label"), F.lit(False)).alias("_changed"),
+        lowered = materialize(
+            labels.join(offered, "node", "left").select("node", F.col("label").alias("old"), F.least("label", "offered").alias("label")),
+            "component-offers",
+        )
+        ahead = lowered.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = materialize(
+            lowered.join(ahead, "label", "left").select("node", "old", F.least("label", "next").alias("label")), "component-labels"
         )
-        updated = materialize(updated, "household-labels")
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"no fixed point after {max_rounds} rounds")
+        if not labels.where("label <> old").limit(1).count():
+            return labels.select("node", F.col("label").alias("component"))
+        labels = labels.drop("old")
