@@ -284,3 +284,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def encode_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """``documents`` with the token ids of ``text`` in ``tokens``."""
+    return encode(documents, default_ranks())

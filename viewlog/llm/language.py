@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlog.llm.common import bounded_sample, id_fold, with_struct
+from viewlog.llm.common import bounded_sample, free_name, id_fold, with_struct
 from viewlog.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -117,15 +117,14 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", max_row
     return LanguageModel(languages, code, weights.astype(np.float32), trust / max(trust.sum(), 1e-9))
 
 
-def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``df`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; same-named columns are replaced.
+def identify(text: Column, model: LanguageModel) -> Column:
+    """Struct of ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for a text column.
 
     Whole texts are read.  A null text or one without a letter gives ``und``
     with score 0, not ambiguous.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def judge(texts: pd.Series) -> pd.DataFrame:
         known, rows = shared.value, []
         for value in texts:
@@ -138,7 +137,7 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
             rows.append((known.languages[best], float(scores[best]), bool(second >= AMBIGUOUS_SHARE)))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "ambiguous"])
 
-    return with_struct(df, judge(F.col(text)), "lang_pred", "score", "ambiguous")
+    return F.pandas_udf(judge, "lang_pred string, score double, ambiguous boolean")(text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +145,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(id_fold("doc_id", 4) == 2, F.lit(False))
     model = fit(documents.where(~held_out))
-    return predict(documents.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+    judged = documents.select("doc_id", "text", held_out.alias("held_out"))
+    return with_struct(judged, identify(F.col("text"), model), "lang_pred", "score", "ambiguous").drop("text")
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents whose text has an identified language; those without a letter or with an unclear one go."""
-    judged = predict(documents.withColumns({}), fit(documents))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select(*documents.columns)
+    held = free_name(documents, "_language")
+    judged = documents.withColumn(held, identify(F.col("text"), fit(documents)))
+    return judged.where((F.col(held)["lang_pred"] != UNDETERMINED) & ~F.col(held)["ambiguous"]).drop(held)
