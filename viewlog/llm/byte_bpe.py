@@ -32,9 +32,9 @@ from viewlog.sources.tables import read_table
 #: Split pattern of the public 50k byte-level vocabulary: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-MAX_CHUNKS = 300_000
+MAX_CHUNKS = 150_000
 #: Text encoded at a time; new words of a slice share one pass over the merges.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
