@@ -82,13 +82,14 @@ def _train(rows: list[np.ndarray], target: np.ndarray) -> FactorizationMachine:
     flat, owner = np.concatenate(rows).astype(int), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     share = [np.bincount(flat, each[owner] * 2 * (target[owner] == side), BUCKETS) for side in (0, 1)]
     spread = np.sqrt(share[0] + share[1] + 2 / len(rows))
-    chosen = np.argsort(-abs(share[1] - share[0]) / spread, kind="stable")[:FEATURES]
+    telling = abs(share[1] - share[0]) / spread
+    chosen = np.lexsort((-share[0] - share[1], -telling.round(6)))[:FEATURES]  # frequent buckets first where labels tell nothing
     column = {int(bucket): n for n, bucket in enumerate(chosen)}
     x = np.zeros((len(rows), len(chosen)), np.float32)
     for n, row in enumerate(rows):
         x[n, [column[b] for b in map(int, row) if b in column]] = 1
     random = np.random.default_rng(0)
-    start = [np.zeros(1), np.zeros(len(chosen)), random.normal(0, 0.01, (len(chosen), FACTORS))]
+    start = [np.zeros(1), np.zeros(len(chosen)), random.normal(0, 0.1, (len(chosen), FACTORS))]
     values = [v.astype(np.float32) for v in start]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, STEPS + 1):
