@@ -94,3 +94,9 @@ def test_churn_report_matches_training(spark, medium):
     _model, _features, held, auc = M.train_churn_model(spark, medium)
     assert row["holdout_auc"] == pytest.approx(auc) and row["holdout_rows"] == held.count()
     assert row["training_rows"] > row["holdout_rows"] > 0
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(1000).selectExpr("explode(array(id, id + 1)) AS via", "id AS node").selectExpr("node", "via")
+    found = components(links.select("node"), links)
+    assert found.count() == 1000 and found.where("component <> 0").count() == 0

@@ -83,3 +83,13 @@ def test_update_log_compaction_keeps_current_rows(spark, scratch):
     sink(spark.createDataFrame(batches[3], "k string, v bigint"), 3)
     assert sink.batches_since_snapshot(spark) == 1
     assert {tuple(r) for r in sink.current(spark, ["k"]).collect()} == {("a", 2), ("b", 3), ("c", 6)}
+
+
+def test_table_stored_as_folder_streams_alike(spark, small, tmp_path):
+    from viewlog.streaming import jobs
+
+    for name in ("view_records", "log_lines", "app_taxonomy", "landed_files"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.streaming_daily_active_contracts, jobs.streaming_line_ingest):
+        one, many = (sorted(map(str, job(spark, root).collect())) for root in (small, str(tmp_path)))
+        assert one and one == many

@@ -14,12 +14,14 @@ STREAM_SCHEMAS = {"view_records": RAW_RECORDS, "log_lines": LOG_LINES}
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, max_files: int | None) -> DataFrame:
-    """Files ``<name>*.parquet`` of folder ``root`` as a stream; files added later are picked up."""
-    schema = STREAM_SCHEMAS[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Table ``name`` of folder ``root`` as a stream, whether ``<name>.parquet`` is one file or a folder of part files.
+
+    Files added later, in the folder or beside it as ``<name>*.parquet``, are picked up.
+    """
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def record_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def raw_record_folder_stream(spark: SparkSession, folder: str, max_files: int |
 
 def json_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Flat viewing records of daily JSON files as they land in ``folder`` (declared schema, permissive)."""
-    reader = spark.readStream.schema(ENVELOPE).option("mode", "PERMISSIVE")
+    reader = spark.readStream.schema(ENVELOPE).option("mode", "PERMISSIVE").option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     raw = reader.json(folder)
