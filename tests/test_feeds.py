@@ -66,3 +66,12 @@ def test_accepted_and_quarantined_partition_the_lines(spark, request, folder, sc
     rejected = [(r["file_path"], r["line_no"]) for r in spark.read.parquet(quarantine_out).collect()]
     lines = [(r["file_path"], r["line_no"]) for r in spark.read.parquet(f"{root}/log_lines.parquet").collect()]
     assert sorted(accepted + rejected) == sorted(lines)
+
+
+def test_a_line_is_exactly_one_object(spark):
+    """Lines corrupted on purpose: only the first two hold one whole object."""
+    good = '{"_source":{"Contract":"C1","TotalDuration":5,"AppName":"VOD"}}'
+    lines = [good, f"  {good} ", f"{good} trailing", f"{good}{good}", f"{good},{good}", f"{good}]", f"{good}] }}", good[:-1], ""]
+    table = spark.createDataFrame([("landing/c/20240301.json", n, line) for n, line in enumerate(lines)], "file_path string, line_no long, line string")
+    reasons = [r["reason"] for r in classify_log_lines(table).orderBy("line_no").collect()]
+    assert reasons == [None, None] + ["not_json"] * 7

@@ -52,6 +52,9 @@ def _integer(doc: Column, path: str) -> Column:
     return F.when(_kind(value).isin(*_INTEGER_KINDS), F.try_variant_get(value, "$", "bigint"))
 
 
+LINE_END = "end of log line"
+
+
 def classify_log_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and ``reason`` (NULL when accepted).
 
@@ -61,7 +64,10 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     ``bad_duration`` (``TotalDuration`` present, not null, not a JSON integer).
     Payload fields of a line without an object ``_source`` are NULL.
     """
-    doc = F.try_parse_json(F.col("line"))
+    # The parser stops after one value.  Inside an array that ends in a known mark, anything else on the line shows.
+    row = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(f',"{LINE_END}"]')))
+    alone = F.try_variant_get(row, "$[1]", "string") == LINE_END
+    doc = F.when(alone, F.try_variant_get(row, "$[0]", "variant"))
     staged = lines.select(
         "file_path",
         "line_no",
