@@ -93,3 +93,15 @@ def test_table_stored_as_folder_streams_alike(spark, small, tmp_path):
     for job in (jobs.streaming_daily_active_contracts, jobs.streaming_line_ingest):
         one, many = (sorted(map(str, job(spark, root).collect())) for root in (small, str(tmp_path)))
         assert one and one == many
+
+
+def test_lateness_does_not_depend_on_file_order(spark, small, tmp_path):
+    records = pq.read_table(f"{small}/view_records.parquet").sort_by([("file_path", "descending")])
+    size = records.num_rows // 4 + 1
+    root, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    spark.read.parquet(f"{small}/landed_files.parquet").write.parquet(f"{root}/landed_files.parquet")
+    for i in range(4):  # newest days first, one run for each file
+        pq.write_table(records.slice(i * size, size), f"{root}/view_records-{i}.parquet")
+        result = J.streaming_totals_with_lateness(spark, root, state)
+    expected = J.streaming_totals_with_lateness(spark, small).collect()
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected)) != []

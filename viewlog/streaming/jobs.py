@@ -30,7 +30,7 @@ from viewlog.schema import PERIOD_PROFILE_COLUMNS
 from viewlog.sources.lines import PARSED_COLUMNS, classify_log_lines
 from viewlog.sources.state import fresh_state_path
 from viewlog.sources.tables import read_table
-from viewlog.streaming.sinks import UpdateLog, current_compacted, run_available
+from viewlog.streaming.sinks import SumLog, UpdateLog, current_compacted, run_available
 from viewlog.streaming.sources import json_log_stream, line_stream, record_stream
 from viewlog.taxonomy import PERIOD, Preset, categorize
 
@@ -153,53 +153,43 @@ def streaming_totals_with_lateness(
     max_files: int | None = None,
     close_after_days: int = CLOSE_AFTER_DAYS,
 ) -> DataFrame:
-    """Daily totals where each day closes ``close_after_days`` days after it ends; later rows go to a side output.
-
-    Event time is the landing time of a row's file (``landed_files``, joined
-    to the stream as a static table).  A row of day ``d`` counts when it
-    landed before ``d + close_after_days + 1`` at 00:00 UTC, the day's close
-    time; later rows are written to a late-rows side table and reported as
-    ``dropped_rows``.  The counting aggregation is keyed by the close time
-    with a watermark of ``close_after_days`` days, so once files of a day
-    ``close_after_days + 1`` days newer arrive (a file never lands before its
-    day ends), the closed day's state is discarded.
+    """Daily totals where each day closes ``close_after_days`` days after it ends; later rows are only counted apart.
+
+    Event time is the landing time of a row's file, looked up in
+    ``landed_files`` as it stands when the batch runs.  A row of day ``d``
+    counts when it landed before ``d + close_after_days + 1`` at 00:00 UTC;
+    rows of later or unlisted files are reported as ``dropped_rows``.  The
+    landing time alone decides, so the order in which files are read does not
+    matter.  Each batch stores its sums per day and contract, late rows apart
+    (see :func:`lateness_sums`); the stream itself keeps no state of any day.
     """
     state = _state(spark, state, "streaming_totals_with_lateness")
-    landed = read_table(spark, root, "landed_files").select("file_path", "landed_at")
+    log = SumLog(f"{state}/totals")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        log(lateness_sums(batch, read_table(batch.sparkSession, root, "landed_files"), close_after_days), batch_id)
+
     records = record_stream(spark, root, max_files).where(F.col("log_date").isNotNull())
-    events = records.join(landed, "file_path", "left").select(
-        "log_date",
-        "contract",
-        "duration",
-        "landed_at",
-        F.timestamp_seconds(F.unix_date(F.date_add(F.col("log_date"), close_after_days + 1)) * 86400).alias("closes_at"),
-    )
-    late_flag = F.col("landed_at").isNull() | (F.col("landed_at") >= F.col("closes_at"))
-    counted = (
-        events.where(~late_flag)
-        .withWatermark("closes_at", f"{close_after_days} days")
-        .groupBy("closes_at", "log_date", "contract")
-        .agg(F.count(F.lit(1)).alias("records"), F.sum("duration").alias("total_duration"))
-    )
-    sink = UpdateLog(f"{state}/counted")
-    run_available(counted.writeStream.outputMode("update").foreachBatch(sink), f"{state}/checkpoint-counted")
-    late_rows = events.where(late_flag).select("log_date", "contract", "duration", "landed_at")
-    run_available(
-        late_rows.writeStream.outputMode("append").format("parquet").option("path", f"{state}/late"),
-        f"{state}/checkpoint-late",
-    )
-    current = current_compacted(sink, spark, ["log_date", "contract"])
+    run_available(records.writeStream.foreachBatch(add), f"{state}/checkpoint")
+    current = current_compacted(log, spark, ["log_date", "contract", "late"])
     if current is None:
         return _empty(spark, "log_date date, records bigint, contracts bigint, total_duration bigint, dropped_rows bigint")
-    per_day = current.groupBy("log_date").agg(
-        F.sum("records").cast("bigint").alias("records"),
-        F.count("contract").alias("contracts"),
-        F.sum("total_duration").cast("bigint").alias("total_duration"),
-    )
-    late = spark.read.parquet(f"{state}/late").groupBy("log_date").agg(F.count(F.lit(1)).alias("dropped_rows"))
-    return per_day.join(late, "log_date", "left").select(
-        "log_date", "records", "contracts", "total_duration",
-        F.coalesce(F.col("dropped_rows"), F.lit(0)).cast("bigint").alias("dropped_rows"),
+    in_time = ~F.col("late")
+    return current.groupBy("log_date").agg(
+        F.sum(F.when(in_time, F.col("records"))).alias("records"),
+        F.count(F.when(in_time, F.col("contract"))).alias("contracts"),
+        F.sum(F.when(in_time, F.col("total_duration"))).alias("total_duration"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("records"))), F.lit(0)).alias("dropped_rows"),
+    ).where(F.col("records").isNotNull())
+
+
+def lateness_sums(records: DataFrame, landed: DataFrame, close_after_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
+    """Records and viewing time per day and contract, with the rows that landed after their day closed under ``late``."""
+    closes_at = F.timestamp_seconds(F.unix_date(F.date_add(F.col("log_date"), close_after_days + 1)) * 86400)
+    late = F.coalesce(F.col("landed_at") >= closes_at, F.lit(True))
+    events = records.join(landed.select("file_path", "landed_at"), "file_path", "left")
+    return events.groupBy("log_date", "contract", late.alias("late")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("duration").alias("total_duration")
     )
 
 

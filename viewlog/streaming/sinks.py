@@ -11,6 +11,9 @@ file is ever rewritten or deleted.
 :meth:`UpdateLog.compact` writes the current rows as a snapshot and commits
 it like a batch; readers start from the newest snapshot, so what a read
 scans stays bounded however long the stream runs.
+
+:class:`SumLog` does the same for batches that hold partial sums.  It needs no
+streaming state, so rows may arrive in any order.
 """
 
 from __future__ import annotations
@@ -22,6 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+BATCH_PREFIX = "attempt=b"
+
+
+def _folder(kind: str, batch_id: int, token: str) -> str:
+    return f"attempt={kind[0]}{batch_id:012d}-{token}"
+
+
 class UpdateLog:
     """``foreachBatch`` target keeping the latest value of each key of a streaming aggregation."""
 
@@ -31,7 +41,7 @@ class UpdateLog:
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         token = uuid.uuid4().hex[:12]
         tagged = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).withColumn("_token", F.lit(token))
-        tagged.write.mode("errorifexists").parquet(f"{self.path}/data/attempt={kind[0]}{batch_id:012d}-{token}")
+        tagged.write.mode("errorifexists").parquet(f"{self.path}/data/{_folder(kind, batch_id, token)}")
         spark = rows.sparkSession
         commit = spark.createDataFrame([(batch_id, token, kind)], "batch_id bigint, token string, kind string")
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
@@ -45,37 +55,34 @@ class UpdateLog:
         except AnalysisException:
             return None
 
-    def current(self, spark: SparkSession, keys: list[str]) -> DataFrame | None:
-        """Latest committed row of every key, or None before the first commit.
-
-        Reads the newest snapshot and the batches committed after it.
-        """
+    def _folders(self, spark: SparkSession) -> list[str]:
+        """Folders of the newest snapshot and of the batches committed after it, one copy of each."""
         commits = self._commits(spark)
         if commits is None:
-            return None
-        snapshot = commits.where(F.col("kind") == "snapshot").agg(F.max("batch_id")).scalar()
-        # one copy per batch id; a snapshot wins over a batch of the same id
-        chosen = commits.where(
-            ((F.col("kind") == "batch") & (F.col("batch_id") > F.coalesce(snapshot, F.lit(-1))))
-            | ((F.col("kind") == "snapshot") & (F.col("batch_id") == snapshot))
-        ).groupBy("batch_id").agg(F.min(F.struct((F.col("kind") != "snapshot").alias("k"), "token"))["token"].alias("token"))
-        data = spark.read.parquet(f"{self.path}/data")
-        rows = data.join(
-            chosen.withColumnRenamed("batch_id", "_batch_id").withColumnRenamed("token", "_token"),
-            ["_batch_id", "_token"],
-            "left_semi",
+            return []
+        last = F.coalesce(commits.where("kind = 'snapshot'").agg(F.max("batch_id")).scalar(), F.lit(-1))
+        needed = commits.where(
+            ((F.col("kind") == "batch") & (F.col("batch_id") > last)) | ((F.col("kind") == "snapshot") & (F.col("batch_id") == last))
         )
+        chosen = needed.groupBy("batch_id", "kind").agg(F.min("token").alias("token")).collect()
+        return [_folder(row["kind"], row["batch_id"], row["token"]) for row in chosen]
+
+    def committed(self, spark: SparkSession) -> DataFrame | None:
+        """Rows of the newest snapshot and the batches after it, or None before the first commit.  Nothing else is read."""
+        folders = self._folders(spark)
+        return spark.read.parquet(*[f"{self.path}/data/{f}" for f in folders]) if folders else None
+
+    def current(self, spark: SparkSession, keys: list[str]) -> DataFrame | None:
+        """Latest committed row of every key, or None before the first commit."""
+        rows = self.committed(spark)
+        if rows is None:
+            return None
         latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_batch_id").desc()))
-        return rows.withColumn("_rn", latest).where(F.col("_rn") == 1).drop("_rn", "_batch_id", "_token", "attempt")
+        return rows.withColumn("_rn", latest).where(F.col("_rn") == 1).drop("_rn", "_batch_id", "_token")
 
     def batches_since_snapshot(self, spark: SparkSession) -> int:
         """Committed batches newer than the newest snapshot."""
-        commits = self._commits(spark)
-        if commits is None:
-            return 0
-        snapshot = commits.where(F.col("kind") == "snapshot").agg(F.max("batch_id")).scalar()
-        newer = commits.where((F.col("kind") == "batch") & (F.col("batch_id") > F.coalesce(snapshot, F.lit(-1))))
-        return newer.select("batch_id").distinct().count()
+        return sum(f.startswith(BATCH_PREFIX) for f in self._folders(spark))
 
     def compact(self, spark: SparkSession, keys: list[str]) -> None:
         """Commit the current rows as a snapshot at the newest committed batch id."""
@@ -86,6 +93,18 @@ class UpdateLog:
         self._write(self.current(spark, keys), int(newest), "snapshot")
 
 
+class SumLog(UpdateLog):
+    """``foreachBatch`` target for partial sums: a key's value is the sum of its rows over all batches."""
+
+    def current(self, spark: SparkSession, keys: list[str]) -> DataFrame | None:
+        """Sums of every key over the committed batches, or None before the first commit."""
+        rows = self.committed(spark)
+        if rows is None:
+            return None
+        values = [c for c in rows.columns if c not in (*keys, "_batch_id", "_token")]
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
 # Compact an update log once this many batches were committed after its newest snapshot.
 COMPACT_AFTER = 50
 
