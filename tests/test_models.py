@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same
 from viewlog.operators.graph import components
+from viewlog.operators.ml import SHARE_COLUMNS
 from viewlog.plans import models as M
 
 
@@ -87,6 +89,19 @@ def test_lookalikes_are_ranked_other_contracts(spark, small):
         assert sims == sorted(sims, reverse=True)
 
 
+def test_lookalikes_against_all_pairs(spark, medium):
+    mix = M.period_mix(spark, medium).toPandas().set_index("contract")[list(SHARE_COLUMNS)]
+    units = mix.to_numpy() / np.maximum(np.linalg.norm(mix.to_numpy(), axis=1, keepdims=True), 1e-12)
+    similarity = units @ units.T
+    np.fill_diagonal(similarity, -1)
+    fifth = dict(zip(mix.index, np.sort(similarity, axis=1)[:, -5]))
+    at = {contract: i for i, contract in enumerate(mix.index)}
+    rows = M.lookalike_contracts(spark, medium).collect()
+    assert len(rows) == 5 * len(mix) == 5 * len({r["contract"] for r in rows})
+    assert all(abs(r["similarity"] - similarity[at[r["contract"]], at[r["lookalike"]]]) < 1e-9 for r in rows)
+    assert np.mean([r["similarity"] >= fifth[r["contract"]] - 1e-9 for r in rows]) >= 0.95
+
+
 def test_churn_report_matches_training(spark, medium):
     report = M.churn_model_report(spark, medium).collect()
     assert len(report) == 1
