@@ -78,19 +78,19 @@ PERIOD_PROFILE_COLUMNS = (
     "taste",
 )
 
-# Column order of a daily profile.
-DAILY_PROFILE_COLUMNS = (
-    "log_date",
-    "contract",
-    "tv_duration",
-    "film_duration",
-    "entertainment_duration",
-    "children_duration",
-    "sport_duration",
-    "taste",
-    "total_activeness",
+DAILY_PROFILE = T.StructType(
+    [
+        T.StructField("log_date", T.DateType()),
+        T.StructField("contract", T.StringType()),
+        *[T.StructField(duration_column(c), T.LongType()) for c in CATEGORIES],
+        T.StructField("taste", T.StringType()),
+        T.StructField("total_activeness", T.LongType()),
+    ]
 )
 
+# Column order of a daily profile.
+DAILY_PROFILE_COLUMNS = tuple(DAILY_PROFILE.fieldNames())
+
 # Column order of the stored period profiles.
 PROFILE_STORE_COLUMNS = (
     "contract",

@@ -1,10 +1,4 @@
-"""Table writers.
-
-* :func:`write_table` -- plain Parquet write, optionally partitioned.
-* :func:`overwrite_partitions` -- replace only the partitions present in the
-  written rows (dynamic partition overwrite); other partitions stay untouched,
-  so a rerun of the same range is idempotent.
-"""
+"""Plain Parquet output, optionally partitioned."""
 
 from __future__ import annotations
 
@@ -17,13 +11,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for; keep all others."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "commits"
@@ -51,3 +52,28 @@ def publish(df: DataFrame, path: str) -> str:
     entry = spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
     entry.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
     return version
+
+
+def publish_dates(df: DataFrame, path: str, column: str, start: dt.date, end: dt.date) -> str:
+    """Let ``df`` replace all rows of the dates ``[start, end)`` in the table at ``path``; return the version id.
+
+    The rows are stored partitioned by the date in ``column``.  One commit row
+    names the whole range, so dates for which ``df`` has no rows become empty.
+    """
+    version = new_version_id()
+    df.write.mode("errorifexists").partitionBy(column).parquet(f"{path}/{VERSIONS}/version={version}")
+    entry = df.sparkSession.createDataFrame([(version, start, end)], "version string, start date, end date")
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
+    return version
+
+
+def read_dates(spark: SparkSession, path: str, column: str, schema: StructType) -> DataFrame:
+    """The table that :func:`publish_dates` keeps at ``path``: each date as the newest commit covering it left it."""
+    try:
+        log = spark.read.parquet(f"{path}/{COMMITS}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    days = F.explode(F.sequence("start", F.date_sub("end", 1)))
+    newest = log.select("version", days.alias(column)).groupBy(column).agg(F.max("version").alias("version"))
+    stored = spark.read.schema(StructType([*schema.fields, StructField("version", StringType())])).parquet(f"{path}/{VERSIONS}")
+    return stored.join(newest, [column, "version"], "left_semi").select(*schema.names)
