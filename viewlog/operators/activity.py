@@ -75,24 +75,20 @@ def keyed_usage(records: DataFrame, keys: list[str]) -> DataFrame:
 def rolling_reach(records: DataFrame, start: dt.date, end: dt.date, days: int = 7) -> DataFrame:
     """Per day ``d`` of ``[start, end]``: contracts active on ``d`` and on any of ``d - days + 1 .. d``.
 
-    Each active pair is spread over the ``days`` days whose window it falls
-    in, then pairs are de-duplicated and counted; every day of the range is
-    listed, with zeros where nothing was active.
+    An active day counts for the following ``days - 1`` days too, up to the
+    contract's next active day.  These spans do not overlap, so a plain count
+    per day gives distinct contracts.  Every day of the range is listed, with
+    zeros where nothing was active.
     """
     pairs = active_pairs(records).where(
         (F.col("log_date") >= F.lit(start - dt.timedelta(days=days - 1))) & (F.col("log_date") <= F.lit(end))
     )
-    spread = pairs.select(
-        "contract",
-        "log_date",
-        F.explode(F.sequence(F.col("log_date"), F.date_add(F.col("log_date"), days - 1))).alias("day"),
-    ).where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
-    per_contract = spread.groupBy("day", "contract").agg(
-        F.max((F.col("log_date") == F.col("day")).cast("int")).alias("_today")
-    )
-    counts = per_contract.groupBy("day").agg(
+    following = F.lead("log_date").over(Window.partitionBy("contract").orderBy("log_date"))
+    last = F.least(F.date_add("log_date", days - 1), F.date_sub(following, 1), F.lit(end))
+    spans = pairs.withColumn("last", last).select("log_date", F.explode(F.sequence("log_date", "last")).alias("day"))
+    counts = spans.where(F.col("day") >= F.lit(start)).groupBy("day").agg(
         F.count(F.lit(1)).alias("active_7d"),
-        F.sum("_today").alias("active_1d"),
+        F.count(F.when(F.col("log_date") == F.col("day"), 1)).alias("active_1d"),
     )
     days_df = calendar(records.sparkSession, start, end)
     return days_df.join(counts, "day", "left").select(

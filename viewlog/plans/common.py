@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewlog.sources.json_logs import in_range, range_end
 from viewlog.sources.records import flatten_records
 from viewlog.sources.tables import read_table
 from viewlog.taxonomy import Preset, preset_from_table
@@ -15,6 +19,8 @@ PERIOD_START = dt.date(2024, 3, 1)
 PERIOD_END = dt.date(2024, 3, 31)
 # Period end of the stored February profiles compared against March.
 PREVIOUS_PERIOD_END = dt.date(2024, 2, 29)
+# Longest range of days whose file names are listed in a scan's filter.
+LISTED_DAYS = 62
 
 
 def load_records(spark: SparkSession, root: str) -> DataFrame:
@@ -22,6 +28,21 @@ def load_records(spark: SparkSession, root: str) -> DataFrame:
     return flatten_records(read_table(spark, root, "view_records"))
 
 
+def load_days(spark: SparkSession, root: str, start: dt.date, end: dt.date, end_inclusive: bool = False) -> DataFrame:
+    """Flat viewing records of the files dated in ``[start, end)`` (``end`` included when ``end_inclusive``).
+
+    For ranges up to ``LISTED_DAYS``, the names of the daily files are also
+    tested in the scan, where Parquet skips row groups without any of them.
+    """
+    wanted = in_range(F.col("log_date"), start, end, end_inclusive)
+    days = (range_end(end, end_inclusive) - start).days
+    raw = read_table(spark, root, "view_records")
+    if 0 < days <= LISTED_DAYS:
+        names = [f"{start + dt.timedelta(days=n):%Y%m%d}.json" for n in range(days)]
+        raw = raw.where(reduce(or_, [F.col("file_path").endswith(name) for name in names]))
+    return flatten_records(raw).where(wanted)
+
+
 def load_preset(spark: SparkSession, root: str, name: str = "PERIOD") -> Preset:
     """Preset ``name`` with its app codes from the ``app_taxonomy`` table of ``root``."""
     return preset_from_table(read_table(spark, root, "app_taxonomy"), name)

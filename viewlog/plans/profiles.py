@@ -25,6 +25,7 @@ from viewlog.plans.common import (
     PERIOD_END,
     PERIOD_START,
     RECORDS_CTE,
+    load_days,
     load_preset,
     load_records,
     preset_cte,
@@ -32,7 +33,7 @@ from viewlog.plans.common import (
     sql_period_profile,
 )
 from viewlog.schema import CATEGORIES, DURATION_COLUMNS, duration_column
-from viewlog.sources.json_logs import check_range, in_range
+from viewlog.sources.json_logs import in_range
 from viewlog.sources.records import in_period
 from viewlog.sources.sinks import write_table
 from viewlog.taxonomy import categorize
@@ -314,9 +315,7 @@ def daily_profile(
     empty, typed result.  Writes the table partitioned by ``log_date`` to
     ``output`` when given.
     """
-    check_range(start, end)
-    records = load_records(spark, root)
-    records = records.where(in_range(F.col("log_date"), start, end, end_inclusive))
+    records = load_days(spark, root, start, end, end_inclusive)
     daily = prof.daily_profile(records, load_preset(spark, root, "DAILY"))
     if output is not None:
         write_table(daily, output, partition_by=["log_date"])

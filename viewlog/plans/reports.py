@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlog.functions.dates import log_date_of
-from viewlog.functions.labels import activeness
+from viewlog.functions.labels import activeness, taste
 from viewlog.operators import activity, approx, devices, quality
 from viewlog.operators.segments import total_duration
 from viewlog.operators.usage import distinct_apps as distinct_app_counts
@@ -21,12 +21,14 @@ from viewlog.plans.common import (
     PERIOD_END,
     PERIOD_START,
     RECORDS_CTE,
+    load_days,
     load_preset,
     load_records,
     preset_cte,
     sql_normalised,
 )
-from viewlog.sources.json_logs import check_range, in_range
+from viewlog.schema import CATEGORIES
+from viewlog.sources.json_logs import check_range
 from viewlog.sources.tables import read_table
 from viewlog.taxonomy import categorize
 
@@ -60,9 +62,7 @@ def scan_date_range(
     out.  For landing folders of JSON files,
     :func:`viewlog.sources.json_logs.scan_date_range` prunes whole files.
     """
-    check_range(start, end)
-    records = load_records(spark, root).where(in_range(F.col("log_date"), start, end, end_inclusive))
-    return records.select("record_id", "contract", "mac", "duration", "app_name", "log_date")
+    return load_days(spark, root, start, end, end_inclusive).select("record_id", "contract", "mac", "duration", "app_name", "log_date")
 
 
 SCAN_DATE_RANGE_SQL = "WITH " + RECORDS_CTE + """
@@ -111,6 +111,65 @@ SELECT file_path, log_date, landed_at, CAST(floor(secs / 3600) AS BIGINT) AS hou
 FROM late WHERE secs >= 86400"""
 
 
+def restated_daily_profiles(spark: SparkSession, root: str, sent_hour: int = 6) -> DataFrame:
+    """Daily profiles that differ from what was reported, because files landed after the report.
+
+    The report on a day goes out at ``sent_hour`` UTC on the next day and
+    covers the files landed by then.  One row per day and contract that the
+    report lacked or whose category totals have changed since, with total and
+    taste then (NULL if it was lacking) and now.
+    """
+    preset = load_preset(spark, root, "DAILY")
+    landed = read_table(spark, root, "landed_files").groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    sent_at = F.timestamp_seconds((F.unix_date("log_date") + 1) * 86400 + sent_hour * 3600)
+    records = load_records(spark, root).where(F.col("log_date").isNotNull()).join(landed, "file_path", "left")
+    labelled = categorize(records.withColumn("sent", F.coalesce(F.col("landed_at") <= sent_at, F.lit(False))), preset)
+
+    def total(category: str, rows) -> Column:
+        return F.coalesce(F.sum(F.when(rows & (F.col("category") == category), F.col("duration"))), F.lit(0))
+
+    groups = labelled.groupBy("log_date", "contract").agg(
+        F.max("sent").alias("reported"),
+        F.struct(*[total(c, F.col("sent")).alias(c) for c in CATEGORIES]).alias("then"),
+        F.struct(*[total(c, F.lit(True)).alias(c) for c in CATEGORIES]).alias("now"),
+    )
+    then, now = ({c: F.col(f"{side}.{c}") for c in CATEGORIES} for side in ("then", "now"))
+    return groups.where(~F.col("reported") | (F.col("then") != F.col("now"))).select(
+        "log_date",
+        "contract",
+        F.when(F.col("reported"), sum(then.values(), F.lit(0))).cast("bigint").alias("total_sent"),
+        sum(now.values(), F.lit(0)).cast("bigint").alias("total_now"),
+        F.when(F.col("reported"), taste(then, preset)).alias("taste_sent"),
+        taste(now, preset).alias("taste_now"),
+    )
+
+
+def _sql_restated_side(name: str, where: str) -> str:
+    sums = ", ".join(f"coalesce(sum(duration) FILTER (WHERE category = '{c}' AND {where}), 0) AS {c}" for c in CATEGORIES)
+    words = zip(CATEGORIES, ("TV", "Film", "EntertainMent", "Children", "Sport"))
+    tokens = ", ".join(f"CASE WHEN {c} > 0 THEN '{word}' END" for c, word in words)
+    return f"""
+{name} AS (
+  SELECT *, {' + '.join(CATEGORIES)} AS total, coalesce(nullif(concat_ws(' - ', {tokens}), ''), 'Nothing') AS taste
+  FROM (SELECT log_date, contract, count(*) FILTER (WHERE {where}) AS n, {sums} FROM arrived GROUP BY log_date, contract)
+)"""
+
+
+RESTATED_DAILY_PROFILES_SQL = (
+    "WITH " + RECORDS_CTE + "," + preset_cte("DAILY") + """,
+arrived AS (
+  SELECT r.*, d.category, EXISTS (
+    SELECT 1 FROM landed_files l WHERE l.file_path = r.file_path
+      AND l.landed_at <= (CAST(r.log_date AS TIMESTAMP) + INTERVAL 30 HOUR) AT TIME ZONE 'UTC') AS sent
+  FROM records r LEFT JOIN daily d USING (app_name) WHERE r.log_date IS NOT NULL
+),""" + _sql_restated_side("before", "sent") + "," + _sql_restated_side("after", "TRUE") + f"""
+SELECT a.log_date, a.contract, CAST(CASE WHEN b.n > 0 THEN b.total END AS BIGINT) AS total_sent,
+  CAST(a.total AS BIGINT) AS total_now, CASE WHEN b.n > 0 THEN b.taste END AS taste_sent, a.taste AS taste_now
+FROM after a JOIN before b ON a.log_date = b.log_date AND a.contract IS NOT DISTINCT FROM b.contract
+WHERE b.n = 0 OR ({', '.join(f'a.{c}' for c in CATEGORIES)}) <> ({', '.join(f'b.{c}' for c in CATEGORIES)})"""
+)
+
+
 # ---------------------------------------------------------------- reach and usage per day
 
 

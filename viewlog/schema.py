@@ -54,6 +54,9 @@ RECORDS = T.StructType(
     ]
 )
 
+# Records stored by day: the record's id and payload, where it came from, and its day.
+STAGED_LOG = T.StructType([f for f in RECORDS.fields if f.name not in ("file_name", "has_source")])
+
 # Content categories, in the order used for stored totals.
 CATEGORIES = ("tv", "film", "entertainment", "children", "sport")
 

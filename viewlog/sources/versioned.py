@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +37,22 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return row["v"] if row is not None else None
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version of the table at ``path``, or None when nothing was published."""
+def read_latest(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The newest committed version of the table at ``path``, or None when nothing was published.
+
+    A partitioned table needs its ``schema``, as folder names carry no types.
+    """
     version = latest_version(spark, path)
     if version is None:
         return None
-    return spark.read.parquet(f"{path}/{VERSIONS}/{version}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/{VERSIONS}/{version}")
 
 
-def publish(df: DataFrame, path: str) -> str:
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of the table at ``path`` and commit it; return the version id."""
     version = new_version_id()
-    df.write.mode("errorifexists").parquet(f"{path}/{VERSIONS}/{version}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/{VERSIONS}/{version}")
     spark = df.sparkSession
     entry = spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
     entry.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
