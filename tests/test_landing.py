@@ -9,6 +9,7 @@ import pytest
 from tests.compare import assert_same
 from viewlog.plans import landing, reports
 from viewlog.schema import RAW_RECORDS
+from viewlog.sources.state import shared_warehouse
 
 
 def _same_rows(left, right) -> bool:
@@ -51,6 +52,13 @@ def test_restated_profiles_match_sql(spark, request, folder):
     assert_same(reports.restated_daily_profiles(spark, root), root, reports.RESTATED_DAILY_PROFILES_SQL)
 
 
+def test_local_warehouse_is_refused_on_a_cluster():
+    assert shared_warehouse("file:/home/me/spark-warehouse", "local[4]") == "file:/home/me/spark-warehouse"
+    assert shared_warehouse("hdfs://store/warehouse", "yarn") == "hdfs://store/warehouse"
+    with pytest.raises(ValueError):
+        shared_warehouse("file:/home/me/spark-warehouse", "yarn")
+
+
 def test_dated_scan_filters_files_in_parquet(spark, small):
     scan = reports.scan_date_range(spark, small, dt.date(2024, 3, 5), dt.date(2024, 3, 7))
     plan = scan._jdf.queryExecution().toString()

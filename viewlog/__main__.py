@@ -7,7 +7,7 @@ On a cluster, ship the package and submit this file:
 ``zip -r viewlog.zip viewlog`` then
 ``spark-submit --py-files viewlog.zip viewlog/__main__.py period_profile /data/viewing /data/out/period_profile``.
 
-The job is looked up by name in ``viewlog.plans`` (profiles, reports, feeds,
+The job is looked up by name in ``viewlog.plans`` (profiles, reports, feeds, landing,
 store, models) and ``viewlog.streaming.jobs``; ``--start`` and ``--end`` are
 passed to jobs that take them.  The session comes from ``getOrCreate``, so
 cluster settings given to ``spark-submit`` apply.
@@ -22,11 +22,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from viewlog.plans import feeds, models, profiles, reports, store
+from viewlog.plans import feeds, landing, models, profiles, reports, store
 from viewlog.sources.sinks import write_table
 from viewlog.streaming import jobs as streaming
 
-MODULES = (profiles, reports, feeds, store, models, streaming)
+MODULES = (profiles, reports, feeds, landing, store, models, streaming)
 
 
 def find_job(name: str):

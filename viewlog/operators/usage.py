@@ -126,16 +126,6 @@ def distinct_apps(records: DataFrame) -> DataFrame:
     )
 
 
-def project_usage(labelled: DataFrame) -> DataFrame:
-    """Contract, category and duration of labelled records."""
-    return labelled.select("contract", "category", "duration")
-
-
-def drop_unmapped(labelled: DataFrame) -> DataFrame:
-    """Labelled records whose app code is mapped."""
-    return labelled.where(F.col("category").isNotNull())
-
-
 def pivot_categories(long: DataFrame, fill: bool = True) -> DataFrame:
     """Long ``(contract, category, total_duration)`` to one column per category.
 

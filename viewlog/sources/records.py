@@ -50,13 +50,3 @@ def in_period(records: DataFrame, start: dt.date | None, end: dt.date | None) ->
     if end is not None:
         cond = cond & (F.col("log_date") < F.lit(end))
     return records if start is None and end is None else records.where(cond)
-
-
-def union_positional(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Rows of both inputs, matched by column position, duplicates kept."""
-    return first.union(second)
-
-
-def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Rows of both inputs, matched by column name, duplicates kept; a missing column is an error."""
-    return first.unionByName(second)

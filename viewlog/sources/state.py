@@ -3,7 +3,7 @@
 Everything lives below the cluster's shared checkpoint folder, read from the
 session's ``spark.checkpoint.dir``.  Where that is unset, the session's
 warehouse folder (``spark.sql.warehouse.dir``, the home of managed tables) is
-used instead.  Jobs take an explicit location argument that overrides both.
+used instead, unless it lies on the local disk of a cluster's machine.  Jobs take an explicit location argument that overrides both.
 """
 
 from __future__ import annotations
@@ -29,10 +29,17 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = _context_checkpoint_dir(spark)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        root = shared_warehouse(spark.conf.get("spark.sql.warehouse.dir"), spark.conf.get("spark.master", "local"))
     return root.rstrip("/")
 
 
+def shared_warehouse(warehouse: str, master: str) -> str:
+    """``warehouse``, if every executor of ``master`` can read what another one wrote there; else ``ValueError``."""
+    if warehouse.startswith("file:") and not master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    return warehouse
+
+
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A location below the shared folder: ``<root>/viewlog/<parts...>``."""
     return "/".join([shared_root(spark), STATE_FOLDER, *parts])

@@ -29,14 +29,6 @@ def record_stream(spark: SparkSession, root: str, max_files: int | None = None)
     return flatten_records(_table_stream(spark, root, "view_records", max_files))
 
 
-def raw_record_folder_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Flat viewing records of a folder of Parquet files holding envelope rows plus ``file_path``."""
-    reader = spark.readStream.schema(RAW_RECORDS)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return flatten_records(reader.parquet(folder))
-
-
 def json_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Flat viewing records of daily JSON files as they land in ``folder`` (declared schema, permissive)."""
     reader = spark.readStream.schema(ENVELOPE).option("mode", "PERMISSIVE").option("recursiveFileLookup", True)
