@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from viewlog.llm import byte_bpe, chat, contamination, language, near_copies, personal_data, quality, sharding, toxicity, url_rules
+from viewlog.llm.common import bounded_sample
 from viewlog.sources.tables import read_table
 
 ENGLISH = "the history of the town is that it was built on the river and the people of the valley came to it with their boats"
@@ -158,3 +159,75 @@ def test_chat_roles_and_blocks(spark, monkeypatch):
     assert whole["d", 0] == ("user", "hello") and whole["d", 1] == ("assistant", "hi") and len(whole) == len(turns)
     monkeypatch.setattr(chat, "BLOCK", 3)
     assert {(r["conv_id"], r["line"]): (r["role"], r["text"]) for r in chat.parse(table).collect()} == whole
+
+
+def test_bounded_sample_of_any_share(spark):
+    """The share may be far below one in a million."""
+    ids = spark.range(0, 4_000_000, numPartitions=4)
+    assert 0 < bounded_sample(ids, 40, "id").count() < 120
+    assert bounded_sample(ids.where("id < 30"), 40, "id").count() == 30
+
+
+def test_stages_with_null_and_repeated_ids(spark, small):
+    """Copies go, but no row goes because another one has the same id or none."""
+    one, two = " ".join(f"one{n}" for n in range(50)), " ".join(f"two{n}" for n in range(50))
+    item = read_table(spark, small, "benchmark").where("text is not null").first()["text"]
+    rows = [(1, one, "x"), (1, one, "x"), (1, two, "x"), (2, one, "x"), (None, two, "x"), (None, "three", "x"), (2, item, "x"), (2, "four", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _row string")
+    kept = near_copies.keep_one_of_each(spark, table, small)
+    assert kept.columns == table.columns and sorted(r["text"] for r in kept.collect()) == sorted({text for _, text, _ in rows})
+    clean = contamination.drop_contaminated(spark, table, small)
+    assert clean.columns == table.columns and clean.count() == len(rows) - 1 and clean.where(F.col("text") == item).count() == 0
+
+
+def _plain_spans(text):
+    """Personal data by the plain patterns, as ``kind:start:end``."""
+    found = []
+    digits = lambda s: re.sub("[^0-9]", "", s)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + n % 2), 10)) for n, c in enumerate(reversed(d))) % 10 == 0
+    checks = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(part) <= 255 for part in s.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
+    ]
+    for order, (kind, pattern, valid) in enumerate(checks):
+        found += [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text) if valid(m.group())]
+    return ",".join(name for _, _, name in sorted(found))
+
+
+def test_personal_data_equals_plain_patterns(spark, medium):
+    made = ["a@b.cc_x@d.ee.+y@z.w@q.r", "1.2.3.4.5.6.7.8 01.2.3.256 999.1.1.1.1", "🙂 +1 (900) 555-2077 +12 4111-1111 1111 1111", "x@y a.@b.c. @c.d", "+1 2 3.4.5.6@7.8"]
+    rows = [r["text"] for r in read_table(spark, medium, "documents").select("text").collect()] + made
+    table = personal_data.search(spark.createDataFrame([(text,) for text in rows], "text string"))
+    for row in table.select("text", personal_data.listed(F.col("base")).alias("found")).collect():
+        assert row["found"] == _plain_spans(row["text"] or "")
+
+
+OPERATORS = {
+    "documents": [
+        language.document_languages,
+        personal_data.document_personal_data,
+        quality.document_quality,
+        sharding.document_shards,
+        toxicity.document_toxicity,
+        byte_bpe.document_tokens,
+        near_copies.document_classes,
+    ],
+    "pages": [url_rules.page_verdicts],
+    "conversations": [chat.formatted_conversations],
+}
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, small, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in ("documents", "pages", "benchmark", "labels", "conversations"):
+        read_table(spark, small, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(("table", "job"), [(table, job) for table, jobs in OPERATORS.items() for job in jobs])
+def test_one_result_per_row_of_odd_and_empty_tables(spark, odd, empty_tables, table, job):
+    assert job(spark, odd).count() == read_table(spark, odd, table).count()
+    assert job(spark, empty_tables).count() == 0

@@ -25,7 +25,7 @@ def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     total = df.count()
     if total <= rows:
         return df
-    return df.where(F.pmod(F.xxhash64(*keys), F.lit(1_000_003)) < int(1_000_003 * rows / total))
+    return df.where(F.xxhash64(*keys) < (rows << 64) // total - (1 << 63))  # hashes fill the whole range of a long
 
 
 def with_struct(df: DataFrame, struct: Column, *fields: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlog.llm.common import free_name
 from viewlog.sources.state import materialize
 from viewlog.sources.tables import read_table
 
@@ -95,7 +96,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` without those that hold a benchmark item."""
-    found = find(documents.select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    """``documents`` without those that hold a benchmark item; rows are told apart by id and text, so ids may repeat or be null."""
+    row = free_name(documents, "_row")
+    keyed = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = find(keyed.select(row, "text"), read_table(spark, data_dir, "benchmark"), row)
     # Stored first, so that Spark knows the size of this short list and need not shuffle the texts for it.
-    return documents.join(materialize(found.select("doc_id"), "contaminated-documents"), "doc_id", "left_anti").select(*documents.columns)
+    return keyed.join(materialize(found.select(row), "contaminated-documents"), row, "left_anti").select(*documents.columns)

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlog.llm.common import with_struct
+from viewlog.llm.common import free_name, with_struct
 from viewlog.operators.graph import components
 from viewlog.sources.state import materialize
 from viewlog.sources.tables import read_table
@@ -153,23 +153,19 @@ def _compare(block: pd.DataFrame, threshold: float, fewest: dict[int, int]) -> p
     return pd.DataFrame({"rep": reps, "links": links, "root": reps[[find(n) for n in range(size)]]})
 
 
-def classify(df: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """``(key, class_id, n_links)``: one row per row of ``df``.
+def _classes(df: DataFrame, key: str, text: str, threshold: float) -> DataFrame:
+    """``(id, row, class_row, class_id, n_links)`` for every row of ``df``.
 
-    ``n_links`` counts the other rows whose shingle sets have a Jaccard index of
-    at least ``threshold``, equal texts included.  Rows that links connect, also
-    through others, share ``class_id``, the smallest key of one of their sets of
-    equal texts.  A text without words has no links and a class of its own.
-    ``key`` is a non-null integer.
+    ``row`` is a hash of key and text, so that null or repeated keys do no harm.
+    One row of each class has ``row = class_row``, together with its exact repeats.
     """
     sketch = F.pandas_udf(_sketch, "shingles int, set_a long, set_b long, signature binary")("body")
-    bodies = df.select(F.col(key).alias("id"), F.col(text).alias("body"))
+    bodies = df.select(F.col(key).alias("id"), F.xxhash64(key, text).alias("row"), F.col(text).alias("body"))
     sketches = materialize(with_struct(bodies, sketch, "shingles", "set_a", "set_b", "signature").drop("body"), "sketches")
-    sets = materialize(
-        sketches.where("shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("rep"), F.count("*").alias("copies")), "text-sets"
-    )
-    signed = sketches.join(sets.select("set_a", "set_b", F.col("rep").alias("id"), "copies"), ["set_a", "set_b", "id"]).dropDuplicates(["id"])
-    signed = materialize(signed.select(F.col("id").alias("rep"), "copies", "signature"), "representatives")
+    equal = sketches.where("shingles > 0").groupBy("set_a", "set_b")
+    sets = materialize(equal.agg(F.min("row").alias("rep"), F.min("id").alias("first_id"), F.count("*").alias("copies")), "text-sets")
+    signed = sketches.join(sets.select("set_a", "set_b", F.col("rep").alias("row"), "copies"), ["set_a", "set_b", "row"]).dropDuplicates(["row"])
+    signed = materialize(signed.select(F.col("row").alias("rep"), "copies", "signature"), "representatives")
     width = 4 * BAND
     bands = signed.select(
         F.col("rep").alias("node"),
@@ -182,7 +178,7 @@ def classify(df: DataFrame, key: str = "doc_id", text: str = "text", threshold:
     members = materialize(groups.join(sizes, "component").join(signed, "rep"), "candidates")
     part = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    texts = df.select(F.col(key).alias("rep"), F.col(text).alias("body")).join(members, "rep").dropDuplicates(["rep"])
+    texts = bodies.select(F.col("row").alias("rep"), "body").join(members, "rep").dropDuplicates(["rep"])
     dealt = (
         texts.withColumn("set", F.pandas_udf(_shingles, "binary")("body"))
         .drop("body")
@@ -198,21 +194,45 @@ def classify(df: DataFrame, key: str = "doc_id", text: str = "text", threshold:
     )
     joined = components(compared.select(F.col("rep").alias("node")), compared.select(F.col("rep").alias("node"), F.col("root").alias("via")))
     linked = compared.groupBy(F.col("rep").alias("node")).agg(F.sum("links").alias("links")).join(joined, "node").withColumnRenamed("node", "rep")
-    per_set = materialize(sets.join(linked, "rep", "left"), "set-classes")
+    per_set = sets.join(linked, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    names = per_set.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    per_set = materialize(per_set.join(names, "component"), "set-classes")
+    worded = F.col("shingles") > 0
     return sketches.join(per_set, ["set_a", "set_b"], "left").select(
-        F.col("id").alias(key),
-        F.when(F.col("shingles") > 0, F.coalesce("component", "rep")).otherwise(F.col("id")).alias("class_id"),
-        F.when(F.col("shingles") > 0, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
+        "id",
+        "row",
+        F.when(worded, F.col("component")).otherwise(F.col("row")).alias("class_row"),
+        F.when(worded, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
+        F.when(worded, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
     )
 
 
+def classify(df: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``(key, class_id, n_links)``: one row per row of ``df``.
+
+    ``n_links`` counts the other rows whose shingle sets have a Jaccard index of
+    at least ``threshold``, equal texts included.  Rows that links connect, also
+    through others, share ``class_id``, the smallest key among them (null if
+    none has a key).  A text without words has no links and a class of its own.
+    """
+    return _classes(df, key, text, threshold).select(F.col("id").alias(key), "class_id", "n_links")
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return classify(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` with one document of each class of near copies: the one whose id names the class."""
-    extra = classify(documents.select("doc_id", "text")).where("doc_id <> class_id").select("doc_id")
-    # Stored first, so that Spark knows the size of this list when it plans the join.
-    return documents.join(materialize(extra, "near-copies"), "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one document of each class of near copies; exact repeats of a row count as copies.
+
+    Null and repeated ids are allowed: rows are told apart by id and text.
+    """
+    row = free_name(documents, "_row")
+    keyed = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = _classes(documents, "doc_id", "text", THRESHOLD).groupBy(F.col("row").alias(row), "class_row").count()
+    # Stored first, so that Spark knows the sizes of these lists when it plans the joins.
+    found = materialize(found.where((F.col(row) != F.col("class_row")) | (F.col("count") > 1)), "near-copies")
+    repeated = materialize(found.where(F.col(row) == F.col("class_row")).select(row), "repeated-rows")
+    kept = keyed.join(found, row, "left_anti").unionByName(keyed.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return kept.select(*documents.columns)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlog.llm.common import bounded_sample, id_fold, with_struct
+from viewlog.sources.state import materialize
 from viewlog.sources.tables import read_table
 
 BUCKETS = 1 << 18
@@ -59,11 +60,11 @@ class FactorizationMachine:
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = TRAINING_ROWS) -> FactorizationMachine:
     """A model of ``label`` (1 or 0) from at most about ``max_rows`` texts of each label.
 
-    Rows with a null label are left out; a null text counts as empty.  Both
-    labels weigh the same.  With one label or none, every score is 0.5.
+    Rows with a null label are left out, a null text counts as empty, and equal
+    texts with equal labels count once.  Both labels weigh the same.  With one label or none, every score is 0.5.
     """
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    parts = [bounded_sample(rows.where(F.col("label") == value), max_rows, "text") for value in (0, 1)]
+    parts = [bounded_sample(rows.where(F.col("label") == value), max_rows, "text").distinct() for value in (0, 1)]
 
     @F.pandas_udf("array<int>")
     def hashed(texts: pd.Series) -> pd.Series:
@@ -138,6 +139,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones (``held_out`` marks the rest)."""
     documents = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(id_fold("doc_id", 5) == 0, F.lit(False))
-    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    labels = materialize(read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic").distinct(), "toxicity-labels")
+    # Chosen before their texts are looked up, so that the join is with a short list and shuffles no text.
+    chosen = [bounded_sample(labels.where(F.col("toxic") == value), TRAINING_ROWS, "doc_id") for value in (0, 1)]
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    model = fit(materialize(texts, "toxicity-sample"))
     return score(documents.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
