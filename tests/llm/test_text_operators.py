@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -94,6 +95,29 @@ def test_quality_counts_equal_brute_force(spark, small, odd_texts):
         assert r["kept"] is not None and not (r["kept"] and r["base_failed"])
 
 
+def test_quality_drops_word_lists_and_symbol_junk(spark, tmp_path):
+    """All texts are made up: sentences, the same words as lists without common words, and words with symbols behind them."""
+    dice = random.Random(5)
+    rare = ["".join(dice.choices("etaoinshrdlu", k=dice.randint(3, 9))) for _ in range(400)]
+
+    def sentence(words):
+        return " ".join(dice.choice(quality.COMMON_WORDS["en"] if dice.random() < 0.35 else rare) for _ in range(words)).capitalize() + "."
+
+    clean = [" ".join(sentence(dice.randint(6, 14)) for _ in range(dice.randint(8, 80))) for _ in range(600)]
+    lists = [" | ".join(dice.choices(rare, k=dice.randint(60, 500))) for _ in range(25)]
+    symbols = [" ".join(w + dice.choice(("###", "$$$", "%%%", "")) for w in text.split()) for text in clean[:25]]
+    rows = [(n, text, "en") for n, text in enumerate(clean + lists + symbols)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    kept = {r["doc_id"] for r in quality.document_quality(spark, str(tmp_path)).where("kept").collect()}
+    assert not kept & set(range(600, 650)) and len(kept) >= 0.98 * 600
+
+
+def test_quality_agrees_with_labels(spark, medium):
+    judged = quality.document_quality(spark, medium).where("not base_failed and strangeness is not null").join(read_table(spark, medium, "labels"), "doc_id")
+    share = {r["quality"]: r["share"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert share[0] <= 0.1 and share[1] >= 0.98
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     words = [f"w{n}" for n in range(30)]
     changed = [("other" if n in (4, 13, 22) else word) for n, word in enumerate(words)]

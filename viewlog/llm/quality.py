@@ -3,8 +3,11 @@
 The verdict compares two histograms of a document with language references:
 its character classes and its common words.  The references are summed over all
 documents that pass the plain rules, one per language, and a document is held
-against the nearest one by Jensen-Shannon distance.  Documents too short for a
-histogram are kept.
+against the nearest one by Jensen-Shannon distance.  How far it may stray comes
+from the distances of all documents of similar length, because short texts stray
+further.  References and limits are then taken once more without the documents
+that went, so that junk does not blur them.  Documents too short for a histogram
+are kept.
 
 Everything is built from DataFrame functions.  Texts are read once: the counts
 of every document are stored, and references and verdicts come from that small
@@ -37,8 +40,10 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 #: Texts with fewer words have no telling histogram and are kept.
 MIN_HISTOGRAM_WORDS = 40
-#: Largest distances (0 to 1) from a language reference that are kept.
-MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.35, 0.45
+#: A document goes if it strays further than the upper quartile of its length by this many interquartile ranges.
+FAR_OUT = 3
+#: Fewest different distances that set a limit; rarer lengths share one with their neighbours.
+MIN_DISTANCES = 50
 
 
 def _let(value: Column, body) -> Column:
@@ -150,20 +155,42 @@ def divergence(counts: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
+def limits(strayed: DataFrame) -> list[tuple[int, float]]:
+    """``(length, limit)``, shortest first: the largest ``distance`` kept from each length (log2 of the words) to the next.
+
+    Equal distances of one length count once, so that a text with many copies does not set the limit.
+    """
+    each = strayed.where(~F.col("base_failed") & F.col("distance").isNotNull())
+    each = each.select(F.floor(F.log2("n_words")).cast("int").alias("length"), "distance").distinct()
+    starts, held = [0], 0
+    for length, count in each.groupBy("length").count().orderBy("length").collect():  # at most 31 rows
+        if held >= MIN_DISTANCES:
+            starts.append(length)
+            held = 0
+        held += count
+    if held < MIN_DISTANCES and len(starts) > 1:
+        starts.pop()
+    start = F.array_max(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col("length")))
+    quartiles = each.groupBy(start.alias("start")).agg(F.percentile_approx("distance", [0.25, 0.75]).alias("q"))
+    return sorted((row["start"], row["q"][1] + FAR_OUT * (row["q"][1] - row["q"][0])) for row in quartiles.collect())
+
+
 def judge(measured: DataFrame, known: list[tuple[list[float], list[float]]]) -> DataFrame:
-    """``measured`` with ``strangeness`` and ``kept``.
+    """``measured`` with ``distance``, ``strangeness`` and ``kept``.
 
-    ``strangeness`` is the larger of both distances, each over its limit, from
-    the nearest reference: above 1 the document goes.  It is null, and the
-    document stays, if the text is too short for histograms or no reference
-    exists.  Documents that fail the plain rules go in any case.
+    ``distance`` adds up how far character classes and common words stray from
+    the nearest reference; ``strangeness`` is its share of the limit for the
+    text's length: above 1 the document goes.  Both are null, and the document
+    stays, if the text is too short for histograms or no reference exists.
+    Documents that fail the plain rules go in any case.
     """
-    limits = [
-        F.greatest(divergence(F.col("classes"), classes) / MAX_CLASS_DISTANCE, divergence(F.col("common"), common) / MAX_WORD_DISTANCE)
-        for classes, common in known
-    ]
-    nearest = F.array_min(F.array(*limits)) if limits else F.lit(None).cast("double")
-    return measured.withColumn("strangeness", F.when(F.col("n_words") >= MIN_HISTOGRAM_WORDS, nearest)).withColumn(
+    distances = [divergence(F.col("classes"), classes) + divergence(F.col("common"), common) for classes, common in known]
+    nearest = F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    strayed = materialize(measured.withColumn("distance", F.when(F.col("n_words") >= MIN_HISTOGRAM_WORDS, nearest)), "quality-distances")
+    limit = F.lit(None).cast("double")
+    for length, most in limits(strayed):
+        limit = F.when(F.col("n_words") >= 2**length, most).otherwise(limit)
+    return strayed.withColumn("strangeness", F.col("distance") / limit).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("strangeness", F.lit(0.0)) <= 1)
     )
 
@@ -172,6 +199,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain counts and verdict for every document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     measured = materialize(measure(documents), "quality-counts")
-    return judge(measured, references(measured)).select(
+    first = judge(measured, references(measured))
+    return judge(measured, references(first.where("kept"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "strangeness"
     )
