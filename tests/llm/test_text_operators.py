@@ -185,6 +185,16 @@ def test_chat_roles_and_blocks(spark, monkeypatch):
     assert {(r["conv_id"], r["line"]): (r["role"], r["text"]) for r in chat.parse(table).collect()} == whole
 
 
+def test_chat_transcript_in_one_text(spark):
+    """The talk is made up for the test."""
+    talk = "\n\nUser: hello\nthere\n\n**Assistant**: hi\r\n[user]:\nBot: note: done"
+    table = spark.createDataFrame([("c", 1, "user", "bye"), ("c", 0, None, talk), ("c", 0, None, talk)], "conv_id string, turn int, role string, text string")
+    once = [("user", "hello\nthere\n"), ("assistant", "hi"), ("user", ""), ("assistant", "note: done")]
+    rows = chat.parse(table).orderBy("line").collect()
+    assert [(r["role"], r["text"]) for r in rows] == once + once + [("user", "bye")]
+    assert [r["line"] for r in rows] == list(range(9))
+
+
 def test_bounded_sample_of_any_share(spark):
     """The share may be far below one in a million."""
     ids = spark.range(0, 4_000_000, numPartitions=4)

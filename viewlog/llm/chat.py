@@ -31,7 +31,10 @@ MARKERS = {
     "user": ("user", "human", "customer", "client", "question", "q", "me"),
     "assistant": ("assistant", "ai", "bot", "agent", "model", "answer", "a", "support"),
 }
-INLINE = r"(?i)^\s*[\[<*#]*\s*(" + "|".join(sorted((n for names in MARKERS.values() for n in names), key=len, reverse=True)) + r")\s*[\]>*]*\s*:\s*"
+NAMES = "|".join(sorted((n for names in MARKERS.values() for n in names), key=len, reverse=True))
+INLINE = r"(?i)^\s*[\[<*#]*\s*(" + NAMES + r")\s*[\]>*]*\s*:\s*"
+#: What follows where a line starts with a marker.
+AHEAD = r"(?=[^\S\n]*+[\[<*#]*+[^\S\n]*+(?:" + NAMES + r")[^\S\n]*+[\]>*]*+[^\S\n]*+:)"
 #: Chance that a marker names the true speaker.
 MARKER_TRUST = 0.98
 SHAPES = 16
@@ -112,23 +115,44 @@ def fit(lines: DataFrame) -> RoleModel:
 
 
 def parse(df: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
-    """``(conv_id, turn, line, role, text, rendered)``: every row of ``df`` with its recovered role and canonical form.
+    """``(conv_id, turn, line, role, text, rendered)``: every line of talk in ``df`` with its recovered role and canonical form.
 
-    ``line`` counts the conversation's rows from 0 by ``turn``, nulls first;
-    equal turns follow their text and role.  A marker at the start of a text is
-    removed from it and counts more than ``role``.  A null text is an empty
-    turn.  Other columns of ``df`` are left out.
+    A text is one line of talk, or several if markers stand at the start of
+    later lines in it: it is cut there.  ``line`` counts them from 0 in each
+    conversation by ``turn``, nulls first; equal turns follow their text and
+    role.  A marker is removed from its text and counts more than ``role``.  A
+    null text is an empty turn.  Other columns of ``df`` are left out.
     """
     spark = df.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
-    inline = F.regexp_extract(body, INLINE, 1)
-    order = Window.partitionBy("conv_id").orderBy("turn", "text", "marker")
-    lines = df.select(
-        F.col(conversation).alias("conv_id"),
-        F.col(turn).alias("turn"),
-        F.when(inline != "", _role_number(inline)).otherwise(_role_number(F.col(role))).alias("marker"),
-        F.regexp_replace(body, INLINE, "").alias("text"),
-    ).select("*", (F.row_number().over(order) - 1).alias("line"), F.lag("marker", 1, -1).over(order).alias("previous"))
+    given = _role_number(F.col(role))
+
+    def read(part: Column) -> Column:
+        inline = F.regexp_extract(part, INLINE, 1)
+        marker = F.when(inline != "", _role_number(inline)).otherwise(given)
+        return F.struct(F.regexp_replace(part, INLINE, "").alias("text"), marker.alias("marker"))
+
+    parts = F.transform(F.split(F.regexp_replace(body, r"(?i)^\s++" + AHEAD, ""), r"(?i)\r?\n" + AHEAD), read)
+    order = Window.partitionBy("conv_id").orderBy("turn", "parts")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    lines = (
+        df.select(F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), parts.alias("parts"))
+        .select(
+            "*",
+            F.coalesce(F.sum(F.size("parts")).over(earlier), F.lit(0)).alias("first"),
+            F.lag(F.element_at("parts", -1)["marker"], 1, -1).over(order).alias("before"),
+        )
+        .withColumn("parts", F.transform("parts", lambda p, i: F.struct(p["text"], p["marker"], F.get("parts", i - 1)["marker"].alias("previous"))))
+        .select("conv_id", "turn", "first", "before", F.posexplode("parts").alias("at", "part"))
+        .select(
+            "conv_id",
+            "turn",
+            F.col("part.marker").alias("marker"),
+            F.col("part.text").alias("text"),
+            (F.col("first") + F.col("at")).cast("int").alias("line"),
+            F.coalesce("part.previous", "before").alias("previous"),
+        )
+    )
     lines = materialize(lines.withColumns({"shape": _shape(F.col("text")), "block": F.floor(F.col("line") / BLOCK)}), "chat-lines")
     model = spark.sparkContext.broadcast(fit(lines))
 
@@ -173,5 +197,5 @@ def parse(df: DataFrame, conversation: str = "conv_id", turn: str = "turn", role
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every turn of ``conversations`` with its recovered role in canonical form."""
+    """Every line of talk in ``conversations`` with its recovered role in canonical form."""
     return parse(read_table(spark, data_dir, "conversations"))
