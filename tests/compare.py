@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("view_records", "log_lines", "landed_files", "app_taxonomy", "profile_store", "churn_labels")
+TABLES = ("view_records", "log_lines", "landed_files", "app_taxonomy", "profile_store", "churn_labels", "churn_labels_march")
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -38,6 +38,7 @@ LINES = [
     ('{"_id":"h","_source":{"AppName":"X","Box":{"fw":"1"},"Contract":"C\\u00e9","TotalDuration":null}}', None, None, "Cé"),
     ('{"_id":"i","_source":{"Contract":"\\u00a0 ","TotalDuration":5}}', "no_contract", 5, "  "),
     (' { "_id" : "j", "_source" : { "Contract" : "C2" } }', None, None, "C2"),
+    ('{"_id":"k","_source":{"Contract":"C1","Contract":"C3"}}', None, None, "C3"),
 ]
 
 

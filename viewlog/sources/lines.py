@@ -53,6 +53,27 @@ def _integer(doc: Column, path: str) -> Column:
 
 
 LINE_END = "end of log line"
+# Session setting that lets a JSON object repeat a key; the last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def _document(lines: DataFrame) -> Column:
+    """The one JSON value on each line as a variant, or NULL; lets objects repeat a key in this session."""
+    lines.sparkSession.conf.set(REPEATED_KEYS, "true")
+    # The parser stops after one value.  Inside an array that ends in a known mark, anything else on the line shows.
+    row = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(f',"{LINE_END}"]')))
+    alone = F.try_variant_get(row, "$[1]", "string") == LINE_END
+    return F.when(alone, F.try_variant_get(row, "$[0]", "variant"))
+
+
+def _is_object(document: Column) -> Column:
+    return F.coalesce(document.isNotNull() & F.col("line").rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
+def json_contract(lines: DataFrame) -> tuple[Column, Column]:
+    """Whether each line is one JSON object, and the ``Contract`` string in its ``_source``, else NULL."""
+    document = _document(lines)
+    return _is_object(document), _string(document, "$._source.Contract")
 
 
 def classify_log_lines(lines: DataFrame) -> DataFrame:
@@ -64,20 +85,11 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     ``bad_duration`` (``TotalDuration`` present, not null, not a JSON integer).
     Payload fields of a line without an object ``_source`` are NULL.
     """
-    # The parser stops after one value.  Inside an array that ends in a known mark, anything else on the line shows.
-    row = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(f',"{LINE_END}"]')))
-    alone = F.try_variant_get(row, "$[1]", "string") == LINE_END
-    doc = F.when(alone, F.try_variant_get(row, "$[0]", "variant"))
-    staged = lines.select(
-        "file_path",
-        "line_no",
-        "line",
-        doc.alias("_doc"),
-    )
+    staged = lines.select("file_path", "line_no", "line", _document(lines).alias("_doc"))
     d = F.col("_doc")
     source_kind = _kind(_field(d, "$._source"))
     duration_kind = _kind(_field(d, "$._source.TotalDuration"))
-    is_object = F.coalesce(d.isNotNull() & F.col("line").rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    is_object = _is_object(d)
     has_source = F.coalesce(source_kind.startswith(F.lit("OBJECT")), F.lit(False))
     contract = _string(d, "$._source.Contract")
     fields = staged.select(
