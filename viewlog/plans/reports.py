@@ -537,18 +537,12 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_heavy_viewers(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Contracts holding at least ``share`` of all records with a contract.
+    """Contracts holding about ``share`` or more of all records with a contract, from one scan with bounded memory.
 
-    Counting is Spark's partial (map-side) aggregation, which keeps memory
-    per task bounded whatever the number of contracts; the counts reported
-    are therefore exact, well inside any estimate's error bound.
+    See :func:`viewlog.operators.approx.frequent_values`.
     """
-    records = load_records(spark, root).where(F.col("contract").isNotNull())
-    counts = records.groupBy("contract").agg(F.count(F.lit(1)).alias("est_records"))
-    n = records.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("est_records") >= F.lit(share) * n).select(
-        "contract", "est_records", (F.col("est_records") / n).alias("share")
-    )
+    found = approx.frequent_values(load_records(spark, root), "contract", share)
+    return found.select("contract", F.col("rows").alias("est_records"), "share")
 
 
 def approx_usage_tier(spark: SparkSession, root: str) -> DataFrame:
