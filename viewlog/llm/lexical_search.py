@@ -95,8 +95,11 @@ class Block:
         top = int(largest.argmax())
         return int(largest.sum()), int(self.documents[first[top] + self.tables[0, first[top] : last[top]].argmax()])
 
-    def best(self, terms: np.ndarray, repeats: np.ndarray, vocabulary: int, top: int) -> list[tuple[int, int]]:
-        """``(score, document)`` of the ``top`` best documents with a score above 0, equal scores in document order."""
+    def best(self, terms: np.ndarray, repeats: np.ndarray, vocabulary: int, top: int, short: int) -> list[tuple[int, int]]:
+        """``(score, document)`` of the ``top`` best documents with a score above 0, equal scores in document order.
+
+        Intervals of up to ``short`` documents are not split further.
+        """
         weight_of = np.zeros(vocabulary, np.int64)
         weight_of[terms] = repeats
         base = terms.astype(np.int64) * (self.size + 1)
@@ -108,7 +111,7 @@ class Block:
             bound, low, high, split, ends = heapq.heappop(waiting)
             if high - low == 1 and ends is None:
                 found.append((-bound, low))
-            elif high - low <= SHORT:
+            elif high - low <= short:
                 a, b = self.starts[low], self.starts[high]
                 sums = np.append(0, np.cumsum(self.impacts[a:b] * weight_of[self.terms[a:b]]))
                 scores = np.diff(sums[self.starts[low : high + 1] - a])
@@ -124,21 +127,22 @@ class Block:
         return found
 
 
-def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, np.ndarray, np.ndarray]], weights: np.ndarray, documents: int, length: int, top: int):
-    """The ``top`` best documents of every block for each item."""
+def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, np.ndarray, np.ndarray]], weights: np.ndarray, documents: int, length: int, top: int, sizes: tuple[int, int]):
+    """The ``top`` best documents of every block for each item; ``sizes`` are those of blocks and short intervals."""
+    most, short = sizes
     names = ["item", "id", "score"]
     for batch in batches:
-        for first in range(0, batch.num_rows, BLOCK):
-            part = batch.slice(first, BLOCK)
+        for first in range(0, batch.num_rows, most):
+            part = batch.slice(first, most)
             part = part.take(pc.sort_indices(part.column("id"), null_placement="at_end"))
-            sizes = pc.binary_length(part.column("terms")).to_numpy() // 4
+            held = pc.binary_length(part.column("terms")).to_numpy() // 4
             terms = np.frombuffer(b"".join(part.column("terms").to_pylist()), np.int32)
             counts = np.frombuffer(b"".join(part.column("counts").to_pylist()), np.int32).astype(np.int64)
             relative = 25 + 75 * part.column("n_terms").to_numpy() * documents // max(length, 1)
-            rows = np.repeat(np.arange(part.num_rows), sizes)
+            rows = np.repeat(np.arange(part.num_rows), held)
             impacts = weights[terms] * (1_000_000_000 * counts // (1000 * counts + 8 * relative[rows]))
             block = Block(rows, terms, impacts, part.num_rows)
-            best = [(item, row, score) for item, own, repeats in items for score, row in block.best(own, repeats, len(weights), top)]
+            best = [(item, row, score) for item, own, repeats in items for score, row in block.best(own, repeats, len(weights), top, short)]
             found = np.array(best, np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), part.column("id").take(pa.array(found[:, 1])), pa.array(found[:, 2])], names)
 
@@ -157,7 +161,7 @@ def _search_batch(texts: DataFrame, items: list[tuple[int, str | None]], top: in
     weights = np.zeros(size, np.int64)
     for row in holders.groupBy("term").agg(F.sum("documents").alias("documents")).collect():  # one row per term of the items
         weights[row["term"]] = math.floor(1000 * math.log((2 * documents + 2) / (2 * row["documents"] + 1)))
-    return index.mapInArrow(lambda batches: _search(batches, wanted, weights, documents, length, top), f"item long, id {kind}, score long")
+    return index.mapInArrow(lambda batches: _search(batches, wanted, weights, documents, length, top, (BLOCK, SHORT)), f"item long, id {kind}, score long")
 
 
 def search(documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", top: int = TOP) -> DataFrame:
