@@ -14,7 +14,7 @@ def physical(df) -> str:
 
 
 def test_period_profile_plan(spark, small):
-    plan = physical(profiles.period_profile(spark, small))
+    plan = physical(profiles.current_profile(spark, small))
     assert plan.count("view_records.parquet") == 1
     assert "ReadSchema: struct<_source:struct<Contract:string,TotalDuration:bigint,AppName:string>,file_path:string>" in plan
     for banned in ("Window", "EvalPython", "SortMergeJoin", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -84,5 +84,5 @@ def test_period_profile_over_a_period(spark, small):
     sql = sql_period_profile("r.log_date >= DATE '2024-03-01' AND r.log_date < DATE '2024-03-31'") + """
 SELECT contract, activeness, entertainment_duration, film_duration, sport_duration, children_duration,
        tv_duration, most_watch, taste FROM profile"""
-    df = profiles.period_profile(spark, small, start=dt.date(2024, 3, 1), end=dt.date(2024, 3, 31))
+    df = profiles.current_profile(spark, small, start=dt.date(2024, 3, 1), end=dt.date(2024, 3, 31))
     assert_same(df, small, sql)

@@ -22,11 +22,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from viewlog.plans import feeds, landing, models, profiles, reports, store
+from viewlog.plans import churn, erasure, feeds, known_profiles, landing, models, packages, profiles, reach, reports, store
 from viewlog.sources.sinks import write_table
+from viewlog.streaming import alerts
 from viewlog.streaming import jobs as streaming
 
-MODULES = (profiles, reports, feeds, landing, store, models, streaming)
+MODULES = (profiles, reports, feeds, landing, store, models, streaming, erasure, packages, reach, known_profiles, churn, alerts)
 
 
 def find_job(name: str):

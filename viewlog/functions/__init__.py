@@ -4,7 +4,6 @@ from viewlog.functions.dates import file_name_of, log_date_of, week_start_of
 from viewlog.functions.keys import normalise_contract, normalise_device
 from viewlog.functions.labels import (
     activeness,
-    duration_struct,
     most_watched,
     peak_duration,
     taste,
@@ -13,7 +12,6 @@ from viewlog.functions.labels import (
 
 __all__ = [
     "activeness",
-    "duration_struct",
     "file_name_of",
     "log_date_of",
     "most_watched",

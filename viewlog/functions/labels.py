@@ -63,8 +63,3 @@ def taste_by_presence(present: dict[str, Column], preset: Preset = PERIOD) -> Co
 def activeness(active_days: Column, threshold: int = HIGH_ACTIVE_DAYS) -> Column:
     """``High Active`` from ``threshold`` active days up, otherwise ``Low Active``."""
     return F.when(active_days >= threshold, F.lit(HIGH_ACTIVE)).otherwise(F.lit(LOW_ACTIVE))
-
-
-def duration_struct(totals: dict[str, Column]) -> Column:
-    """The five totals packed into one struct, in the stored order tv, film, entertainment, children, sport."""
-    return F.struct(*(totals[c].alias(c) for c in CATEGORIES))

@@ -15,7 +15,8 @@ from viewlog.operators import profiles as prof
 from viewlog.plans.common import load_preset, load_records, sql_period_totals
 from viewlog.plans.common import RECORDS_CTE, preset_cte, sql_activeness, sql_most_watch, sql_taste, sql_normalised
 from viewlog.sources.lines import accepted_lines, classify_log_lines, parse_log_lines as parse_lines, quarantined_lines
-from viewlog.sources.sinks import write_table
+from viewlog.sources.sinks import store_table, write_table
+from viewlog.sources.state import fresh_state_path, materialize
 from viewlog.sources.tables import read_table
 
 FLAT_COLUMNS = ("record_id", "contract", "mac", "duration", "app_name", "log_date")
@@ -53,20 +54,16 @@ FROM lines_parsed WHERE is_object"""
 
 
 def quarantine_log_lines(spark: SparkSession, root: str, accepted_output: str | None = None, quarantine_output: str | None = None) -> DataFrame:
-    """Raw lines that cannot yield a usable record, with the first reason that applies.
+    """Raw lines that cannot yield a usable record, with the first reason that applies, set aside in a table.
 
     Reasons in order: ``not_json``, ``no_source``, ``no_contract``,
-    ``bad_duration``.  When output paths are given, accepted records and
-    quarantined lines are written there; the two tables partition the input.
+    ``bad_duration``.  Accepted records and quarantined lines are stored in the
+    given places, or in fresh folders below the shared checkpoint folder; every
+    line is in one of the two tables.
     """
-    classified = classify_log_lines(read_table(spark, root, "log_lines"))
-    if accepted_output is not None or quarantine_output is not None:
-        classified = classified.persist()
-        if accepted_output is not None:
-            write_table(accepted_lines(classified), accepted_output)
-        if quarantine_output is not None:
-            write_table(quarantined_lines(classified), quarantine_output)
-    return quarantined_lines(classified)
+    classified = materialize(classify_log_lines(read_table(spark, root, "log_lines")), "classified-lines")
+    write_table(accepted_lines(classified), accepted_output or fresh_state_path(spark, "accepted_lines"))
+    return store_table(quarantined_lines(classified), quarantine_output or fresh_state_path(spark, "quarantined_lines"))
 
 
 QUARANTINE_LOG_LINES_SQL = "WITH " + LINES_CTE + f""",
@@ -103,12 +100,10 @@ SELECT 'lines' AS feed, file_path, record_id, contract, mac, duration, app_name,
 
 
 def period_profile_all_feeds(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Period profile over both landing feeds, parsed records and raw push-feed lines together."""
+    """Period profile over both landing feeds, parsed records and raw push-feed lines together, stored in ``output``."""
     both = feeds_by_name(spark, root)
     profile = prof.period_profile(both, load_preset(spark, root, "PERIOD"))
-    if output is not None:
-        write_table(profile, output)
-    return profile
+    return store_table(profile, output or fresh_state_path(spark, "period_profile_all_feeds"))
 
 
 PERIOD_PROFILE_ALL_FEEDS_SQL = "WITH " + RECORDS_CTE.replace("records AS", "parsed AS", 1) + "," + LINES_CTE + """,

@@ -3,11 +3,11 @@
 The ``landed_files`` listing says when each file became visible.  Files are
 taken in landing-time windows (batches) up to a cut-off.  One run reads the
 records of all its pending files in a single scan, writes each batch's
-per-(contract, day) partial sums to its own folder, then appends the files
-with their batch to the commit log.  Only batches named in the commit log
-are ever read, and only files absent from it are ever processed, so the
-outcome is the same whether the job runs once, stops anywhere, or is run
-again.
+per-(contract, day) partial sums to its own folder, then commits the run by
+appending one row to the commit log.  Sums and file lists of runs that are not
+in the log are never read, and files of committed runs are never processed
+again, so the outcome is the same whether the job runs once, stops anywhere, or
+is run again.
 """
 
 from __future__ import annotations
@@ -24,26 +24,39 @@ from viewlog.plans.common import load_preset, load_records
 from viewlog.taxonomy import PERIOD, Preset
 from viewlog.schema import DURATION_COLUMNS
 from viewlog.sources.json_logs import scan_log_folder
-from viewlog.sources.state import materialize
 from viewlog.sources.tables import read_table
 
 # Landing-time window of one batch: a week of files, so a catch-up over a month runs a handful of batches.
 BATCH_HOURS = 7 * 24
-# Largest number of pending files sent to every task as a broadcast filter.
-MAX_BROADCAST_FILES = 200_000
+# Most paths of JSON files handed to one scan.
+PATHS_PER_SCAN = 200_000
 
 
 def _committed(spark: SparkSession, state: str) -> DataFrame | None:
+    """Files of the committed runs with their batch, or None before the first commit."""
     try:
-        return spark.read.parquet(f"{state}/commits")
+        runs = spark.read.parquet(f"{state}/commits")
     except AnalysisException:
         return None
+    return spark.read.parquet(f"{state}/files").join(runs.select("run"), "run", "left_semi").select("file_path", "batch")
 
 
-def _batch_files(files: DataFrame) -> DataFrame:
-    """The pending file list, broadcast when its size is within bound, else joined by shuffle."""
-    n = files.limit(MAX_BROADCAST_FILES + 1).count()
-    return F.broadcast(files) if n <= MAX_BROADCAST_FILES else files
+def _pending(files: DataFrame, state: str, run: str, batch_hours: int) -> DataFrame:
+    """Store the files that no committed run has, with their landing window, as the file list of ``run``."""
+    done = _committed(files.sparkSession, state)
+    if done is not None:
+        files = files.join(done.select("file_path"), "file_path", "left_anti")
+    window = F.floor(F.unix_seconds(F.col("landed_at")) / F.lit(batch_hours * 3600)).cast("bigint")
+    batch = F.concat(F.lit("w"), F.lpad(window.cast("string"), 10, "0"), F.lit(f"-{run}"))
+    path = f"{state}/files/run={run}"
+    files.select("file_path", batch.alias("batch")).write.mode("errorifexists").parquet(path)
+    return files.sparkSession.read.parquet(path)
+
+
+def _commit(spark: SparkSession, state: str, run: str) -> None:
+    """Make everything that ``run`` has written count, by one row in one file."""
+    entry = spark.createDataFrame([(run,)], "run string").withColumn("committed_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(f"{state}/commits")
 
 
 def run_batches(spark: SparkSession, root: str, cutoff: dt.datetime, state: str, batch_hours: int = BATCH_HOURS) -> list[str]:
@@ -54,24 +67,18 @@ def run_batches(spark: SparkSession, root: str, cutoff: dt.datetime, state: str,
     batch too and written partitioned by batch, and the commit that follows
     makes them visible.
     """
-    files = read_table(spark, root, "landed_files").where(F.col("landed_at") <= F.lit(cutoff))
-    done = _committed(spark, state)
-    if done is not None:
-        files = files.join(done.select("file_path"), "file_path", "left_anti")
     run = f"r{uuid.uuid4().hex[:12]}"
-    window = F.floor(F.unix_seconds(F.col("landed_at")) / F.lit(batch_hours * 3600)).cast("bigint")
-    batch = F.concat(F.lit("w"), F.lpad(window.cast("string"), 10, "0"), F.lit(f"-{run}"))
-    pending = materialize(files.select("file_path", batch.alias("batch")), "incremental-pending")
+    files = read_table(spark, root, "landed_files").where(F.col("landed_at") <= F.lit(cutoff))
+    pending = _pending(files, state, run, batch_hours)
     # one value per landing window: the orchestration list, not data
     batches = sorted(r["batch"] for r in pending.select("batch").distinct().collect())
     if not batches:
         return []
     records = load_records(spark, root).where(F.col("contract").isNotNull())
-    mine = records.join(_batch_files(pending), "file_path")
+    mine = records.join(pending, "file_path")
     partial = contract_day_usage(mine, load_preset(spark, root, "PERIOD"), keys=("batch",))
     partial.write.mode("errorifexists").partitionBy("batch").parquet(f"{state}/totals/run={run}")
-    commits = pending.select("file_path", "batch", F.current_timestamp().alias("committed_at"))
-    commits.write.mode("append").parquet(f"{state}/commits")
+    _commit(spark, state, run)
     return batches
 
 
@@ -163,7 +170,7 @@ def run_json_batches(
     state: str,
     preset: Preset = PERIOD,
     batch_hours: int = BATCH_HOURS,
-    max_paths: int = MAX_BROADCAST_FILES,
+    max_paths: int = PATHS_PER_SCAN,
 ) -> list[str]:
     """As :func:`run_batches`, for a landing folder: read only the pending JSON files themselves.
 
@@ -172,14 +179,8 @@ def run_json_batches(
     ``max_paths`` per read, and its partial sums written; the commit follows
     once every batch of the run is written.
     """
-    files = listing.where(F.col("landed_at") <= F.lit(cutoff))
-    done = _committed(spark, state)
-    if done is not None:
-        files = files.join(done.select("file_path"), "file_path", "left_anti")
     run = f"r{uuid.uuid4().hex[:12]}"
-    window = F.floor(F.unix_seconds(F.col("landed_at")) / F.lit(batch_hours * 3600)).cast("bigint")
-    batch = F.concat(F.lit("w"), F.lpad(window.cast("string"), 10, "0"), F.lit(f"-{run}"))
-    pending = materialize(files.select("file_path", batch.alias("batch")), "incremental-pending")
+    pending = _pending(listing.where(F.col("landed_at") <= F.lit(cutoff)), state, run, batch_hours)
     batches = sorted(r["batch"] for r in pending.select("batch").distinct().collect())
     for b in batches:
         # the paths of one landing window: a file listing, read in bounded chunks
@@ -189,8 +190,7 @@ def run_json_batches(
             partial = contract_day_usage(records, preset).withColumn("batch", F.lit(b))
             partial.write.mode("append").partitionBy("batch").parquet(f"{state}/totals/run={run}")
     if batches:
-        commits = pending.select("file_path", "batch", F.current_timestamp().alias("committed_at"))
-        commits.write.mode("append").parquet(f"{state}/commits")
+        _commit(spark, state, run)
     return batches
 
 

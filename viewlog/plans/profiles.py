@@ -35,12 +35,18 @@ from viewlog.plans.common import (
 from viewlog.schema import CATEGORIES, DURATION_COLUMNS, duration_column
 from viewlog.sources.json_logs import in_range
 from viewlog.sources.records import in_period
-from viewlog.sources.sinks import write_table
+from viewlog.sources.sinks import store_table, write_table
+from viewlog.sources.state import fresh_state_path
 from viewlog.taxonomy import categorize
 
 # ---------------------------------------------------------------- period profile
 
 
+def current_profile(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Period profile of every contract over all landed records, or over the file dates ``[start, end)``, not stored."""
+    return prof.period_profile(in_period(load_records(spark, root), start, end), load_preset(spark, root, "PERIOD"))
+
+
 def period_profile(
     spark: SparkSession,
     root: str,
@@ -50,14 +56,11 @@ def period_profile(
 ) -> DataFrame:
     """Period profile of every contract over all landed records, or over the file dates ``[start, end)``.
 
-    Writes the profile as Parquet to ``output`` when given.  For landing
-    folders of raw JSON files use :func:`period_profile_from_json`.
+    The profile is stored as Parquet in ``output``, a fresh folder below the
+    shared checkpoint folder when not given, and returned from there.  For
+    landing folders of raw JSON files use :func:`period_profile_from_json`.
     """
-    records = in_period(load_records(spark, root), start, end)
-    profile = prof.period_profile(records, load_preset(spark, root, "PERIOD"))
-    if output is not None:
-        write_table(profile, output)
-    return profile
+    return store_table(current_profile(spark, root, start, end), output or fresh_state_path(spark, "period_profile"))
 
 
 def period_profile_from_json(spark: SparkSession, log_folder: str, output: str | None = None, taxonomy: DataFrame | None = None) -> DataFrame:
@@ -104,7 +107,7 @@ GROUP BY r.contract, p.category"""
 
 def profile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Contract, favourite category, taste and activeness of the period profile."""
-    return prof.profile_summary(period_profile(spark, root))
+    return prof.profile_summary(current_profile(spark, root))
 
 
 PROFILE_SUMMARY_SQL = sql_period_profile() + """
@@ -113,7 +116,7 @@ SELECT contract, most_watch, taste, activeness FROM profile"""
 
 def preview_profile(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` period-profile rows in contract order (binary string order)."""
-    return prof.preview(period_profile(spark, root), ["contract"], n)
+    return prof.preview(current_profile(spark, root), ["contract"], n)
 
 
 PREVIEW_PROFILE_SQL = PERIOD_PROFILE_SQL + """
@@ -153,7 +156,7 @@ FROM seen"""
 
 def customer_segment(spark: SparkSession, root: str) -> DataFrame:
     """Segment ``most_watch / taste / activeness`` of every period-profile contract."""
-    return seg.customer_segment(period_profile(spark, root))
+    return seg.customer_segment(current_profile(spark, root))
 
 
 CUSTOMER_SEGMENT_SQL = sql_period_profile() + """
@@ -163,7 +166,7 @@ FROM profile"""
 
 def segment_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Contracts, share and mean total viewing time per segment of the period profile."""
-    return seg.segment_sizes(period_profile(spark, root))
+    return seg.segment_sizes(current_profile(spark, root))
 
 
 SEGMENT_SIZES_SQL = sql_period_profile() + """
@@ -175,7 +178,7 @@ FROM profile GROUP BY most_watch, taste, activeness"""
 
 def segment_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """One row: profile rows and distinct favourites, tastes, activeness bands and segments."""
-    return seg.segment_cardinality(period_profile(spark, root))
+    return seg.segment_cardinality(current_profile(spark, root))
 
 
 SEGMENT_CARDINALITY_SQL = sql_period_profile() + """
@@ -191,7 +194,7 @@ def usage_tier(spark: SparkSession, root: str, cutoffs: tuple[int, int] | None =
     Cut-offs default to the exact lower quartiles of the totals; ``cutoffs``
     ``(low, high)`` replaces them.
     """
-    return seg.usage_tier(period_profile(spark, root), cutoffs).select(
+    return seg.usage_tier(current_profile(spark, root), cutoffs).select(
         "contract", "total_duration", "usage_tier", "low_cut", "high_cut"
     )
 
@@ -312,14 +315,13 @@ def daily_profile(
     """Daily profile per day and contract of ``[start, end)`` under the DAILY preset.
 
     ``start`` after ``end`` raises ``ValueError``; ``start == end`` gives an
-    empty, typed result.  Writes the table partitioned by ``log_date`` to
-    ``output`` when given.
+    empty, typed result.  The table is stored partitioned by ``log_date`` in
+    ``output``, a fresh folder below the shared checkpoint folder when not
+    given, and returned from there.
     """
     records = load_days(spark, root, start, end, end_inclusive)
     daily = prof.daily_profile(records, load_preset(spark, root, "DAILY"))
-    if output is not None:
-        write_table(daily, output, partition_by=["log_date"])
-    return daily
+    return store_table(daily, output or fresh_state_path(spark, "daily_profile"), partition_by=["log_date"])
 
 
 def daily_profile_from_json(
