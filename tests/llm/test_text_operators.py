@@ -95,21 +95,27 @@ def test_quality_counts_equal_brute_force(spark, small, odd_texts):
         assert r["kept"] is not None and not (r["kept"] and r["base_failed"])
 
 
-def test_quality_drops_word_lists_and_symbol_junk(spark, tmp_path):
+CYRILLIC = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувшжыз")
+
+
+@pytest.mark.parametrize("alphabet", [{}, CYRILLIC], ids=["latin", "cyrillic"])
+def test_quality_drops_word_lists_and_symbol_junk(spark, tmp_path, alphabet):
     """All texts are made up: sentences, the same words as lists without common words, and words with symbols behind them."""
     dice = random.Random(5)
+    common = ("the", "of", "and", "to", "in", "is", "that", "with")
     rare = ["".join(dice.choices("etaoinshrdlu", k=dice.randint(3, 9))) for _ in range(400)]
 
     def sentence(words):
-        return " ".join(dice.choice(quality.COMMON_WORDS["en"] if dice.random() < 0.35 else rare) for _ in range(words)).capitalize() + "."
+        return " ".join(dice.choice(common if dice.random() < 0.35 else rare) for _ in range(words)).capitalize() + "."
 
     clean = [" ".join(sentence(dice.randint(6, 14)) for _ in range(dice.randint(8, 80))) for _ in range(600)]
     lists = [" | ".join(dice.choices(rare, k=dice.randint(60, 500))) for _ in range(25)]
     symbols = [" ".join(w + dice.choice(("###", "$$$", "%%%", "")) for w in text.split()) for text in clean[:25]]
-    rows = [(n, text, "en") for n, text in enumerate(clean + lists + symbols)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [(n, text.lower().translate(alphabet) if alphabet else text, "xx") for n, text in enumerate(clean + lists + symbols)]
+    few = [(1_000 + n, f"{text} | 12 |", "yy" if n % 2 else None) for n, text in enumerate(lists[:20])]  # no reference: kept
+    spark.createDataFrame(rows + few, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     kept = {r["doc_id"] for r in quality.document_quality(spark, str(tmp_path)).where("kept").collect()}
-    assert not kept & set(range(600, 650)) and len(kept) >= 0.98 * 600
+    assert not kept & set(range(600, 650)) and len(kept & set(range(600))) >= 0.98 * 600 and len(kept & set(range(1_000, 1_020))) == 20
 
 
 def test_quality_agrees_with_labels(spark, medium):

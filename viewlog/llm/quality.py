@@ -1,37 +1,35 @@
 """Quality rules: plain counts per document, then how far its letters and words stray from its language.
 
-The verdict compares two histograms of a document with language references:
-its character classes and its common words.  The references are summed over all
-documents that pass the plain rules, one per language, and a document is held
-against the nearest one by Jensen-Shannon distance.  How far it may stray comes
-from the distances of all documents of similar length, because short texts stray
-further.  References and limits are then taken once more without the documents
-that went, so that junk does not blur them.  Documents too short for a histogram
-are kept.
-
-Everything is built from DataFrame functions.  Texts are read once: the counts
-of every document are stored, and references and verdicts come from that small
-table.
+The verdict compares two histograms of a document with those of its language: its
+character classes and its common words.  Which words are common, and both
+reference histograms, come from the documents of each language themselves, so
+any language and script will do.  How far a document may stray, by Jensen-Shannon
+distance, comes from the distances of all documents of similar length, because
+short texts stray further.  References and limits are then taken once more
+without the documents that went, so that junk does not blur them.  Documents too
+short for a histogram are kept, as are those of a language with few documents or
+of none.
+
+Everything is built from DataFrame functions.  Texts are read twice, for the
+common words and for the counts of every document; references and verdicts come
+from the small table of counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlog.llm.common import free_name
 from viewlog.sources.state import materialize
 from viewlog.sources.tables import read_table
 
-#: Frequent words by language; all other words share one more bin.
-COMMON_WORDS = {
-    "de": ("der", "die", "und", "in", "von", "mit", "das", "ist"),
-    "en": ("the", "of", "and", "to", "in", "is", "that", "with"),
-    "es": ("de", "la", "que", "el", "en", "los", "se", "del"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un"),
-}
-WORD_BINS = sorted({word for words in COMMON_WORDS.values() for word in words})
-#: Character classes after a-z; the last bin holds all other characters.
+#: Common words of a language: so many that most of its documents have, of this many letters at most.
+COMMON_WORDS, COMMON_LENGTH = 8, 5
+#: Languages with fewer documents that pass the plain rules have no reference.
+MIN_DOCUMENTS = 30
+#: Small and caseless letters of any script, and the character classes after them; the last bin holds all other characters.
+LETTERS = r"[a-z\p{Ll}\p{Lo}]+"
 CLASS_BINS = (r"\p{Lu}+", r"[0-9]+", r"[\x20\x09-\x0D]+", r"[.,;:!?]+", r"[#*$%&|<>]+")
 SPACE_BIN, SYMBOL_BIN = 3, 5
 
@@ -51,7 +49,7 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _count(words: Column, word: str) -> Column:
+def _count(words: Column, word: Column) -> Column:
     return F.size(F.filter(words, lambda w: w == word))
 
 
@@ -89,22 +87,38 @@ def repeated_words(words: Column) -> Column:
     return _let(runs, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0)).cast("long")
 
 
-def measure(df: DataFrame, text: str = "text") -> DataFrame:
+def _words(text: Column) -> Column:
+    """What white space separates in ``text``."""
+    return F.filter(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), lambda w: w != "")
+
+
+def common_words(df: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """``(language, words)``: the short words that the most documents of each language have, most frequent first."""
+    short = F.array_distinct(F.filter(_words(F.col(text)), lambda w: F.length(w) <= COMMON_LENGTH))
+    held = df.where(F.col(language).isNotNull()).select(F.col(language).alias("language"), F.explode(short).alias("word")).groupBy("language", "word").count()
+    placed = held.withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word")))
+    listed = placed.where(F.col("place") <= COMMON_WORDS).groupBy("language")
+    return listed.agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+
+
+def measure(df: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``df`` with the plain counts and the two histograms of every whole text in place of ``text``.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``classes`` and ``common`` (arrays of
     counts); same-named columns are replaced.  A null text counts as empty.
+    ``common`` starts with the words that are not common; it is null without a ``language``.
     """
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "classes", "common")
     body = F.coalesce(F.col(text), F.lit(""))
-    word_column, rest_column = free_name(df, "_words"), free_name(df, "_rest")
+    word_column, rest_column, common_column, key = (free_name(df, name) for name in ("_words", "_rest", "_common", "_language"))
     words, rest, n_words = F.col(word_column), F.col(rest_column), F.size(word_column).cast("long")
     lines = F.filter(F.split(body, "\n"), lambda line: F.regexp_replace(line, r"[\x20\x09-\x0D]+", "") != "")
-    spaced = F.regexp_replace(body, r"[\x09-\x0D]", " ")
+    listed = materialize(common_words(df, text, language), "common-words").select(F.col("language").alias(key), F.col("words").alias(common_column))
     others = [F.col(f"`{c}`") for c in df.columns if c != text and c.lower() not in names]
     return (
-        df.withColumns({word_column: F.filter(F.split(spaced, " "), lambda w: w != ""), rest_column: F.regexp_replace(body, "[a-z]+", "")})
+        df.join(listed, F.col(language) == F.col(key), "left")
+        .withColumns({word_column: _words(body), rest_column: F.regexp_replace(body, LETTERS, "")})
         .select(
             *others,
             n_words.alias("n_words"),
@@ -112,8 +126,8 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
             F.when(n_words > WINDOW, repeated_words(words)).otherwise(F.lit(0).cast("long")).alias("n_repeat_words"),
             F.array(F.length(body), *[F.length(rest) - F.length(F.regexp_replace(rest, bin, "")) for bin in CLASS_BINS], F.length(rest)).alias("classes"),
             _let(
-                F.filter(words, lambda w: w.isin(WORD_BINS)),
-                lambda found: F.array(*[_count(found, word) for word in WORD_BINS], F.size(words) - F.size(found)),
+                F.filter(words, lambda w: F.array_contains(common_column, w)),
+                lambda found: F.concat(F.array(F.size(words) - F.size(found)), F.transform(common_column, lambda word: _count(found, word))),
             ).alias("common"),
         )
         .withColumns(
@@ -121,7 +135,7 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
                 "word_chars": (F.col("classes")[0] - F.col("classes")[SPACE_BIN]).cast("long"),
                 "n_symbols": F.col("classes")[SYMBOL_BIN].cast("long"),
                 "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
-                # From (all, bins, rest): a-z, the bins, and what no bin holds.
+                # From (all, bins, rest): letters, the bins, and what no bin holds.
                 "classes": F.array(
                     F.col("classes")[0] - F.col("classes")[len(CLASS_BINS) + 1],
                     *[F.col("classes")[i + 1] for i in range(len(CLASS_BINS))],
@@ -132,26 +146,27 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def references(measured: DataFrame, language: str = "lang") -> list[tuple[list[float], list[float]]]:
-    """Class and word shares of each language in ``COMMON_WORDS``, over all documents that pass the plain rules."""
-    sums = [F.sum(F.col(name)[i]) for name, bins in (("classes", len(CLASS_BINS) + 2), ("common", len(WORD_BINS) + 1)) for i in range(bins)]
-    good = measured.where(~F.col("base_failed") & F.col(language).isin(*COMMON_WORDS))
-    found = []
-    for row in good.groupBy(language).agg(*sums).collect():  # one row per listed language
-        classes, common = row[1 : len(CLASS_BINS) + 3], row[len(CLASS_BINS) + 3 :]
-        found.append(([n / sum(classes) for n in classes], [n / sum(common) for n in common]))
-    return sorted(found)
+def references(measured: DataFrame, language: str = "lang") -> DataFrame:
+    """``(language, class_shares, word_shares)`` of each language with enough documents that pass the plain rules."""
+
+    def shares(name: str, bins: int) -> Column:
+        sums = [F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(bins)]
+        return F.array(*[F.try_divide(n, sum(sums, F.lit(0))) for n in sums])
+
+    good = measured.where(~F.col("base_failed") & F.col("common").isNotNull()).groupBy(F.col(language).alias("language"))
+    found = good.agg(F.count("*").alias("n"), shares("classes", len(CLASS_BINS) + 2).alias("class_shares"), shares("common", COMMON_WORDS + 1).alias("word_shares"))
+    return materialize(found.where(F.col("n") >= MIN_DOCUMENTS).drop("n"), "language-references")
 
 
-def divergence(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between an array of counts and reference shares."""
+def divergence(counts: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance (0 to 1) between an array of counts and reference shares; bins missing at the end are 0."""
 
     def half(x: Column, y: Column) -> Column:
         return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0) / 2
 
     total = F.aggregate(counts, F.lit(0), lambda a, b: a + b)
     shares = _let(total, lambda n: F.transform(counts, lambda c: c / n))
-    terms = F.zip_with(shares, F.array(*map(F.lit, reference)), lambda p, q: half(p, q) + half(q, p))
+    terms = F.zip_with(shares, reference, lambda p, q: _let(F.coalesce(p, F.lit(0.0)), lambda p: half(p, q) + half(q, p)))
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
@@ -175,18 +190,21 @@ def limits(strayed: DataFrame) -> list[tuple[int, float]]:
     return sorted((row["start"], row["q"][1] + FAR_OUT * (row["q"][1] - row["q"][0])) for row in quartiles.collect())
 
 
-def judge(measured: DataFrame, known: list[tuple[list[float], list[float]]]) -> DataFrame:
+def judge(measured: DataFrame, known: DataFrame, language: str = "lang") -> DataFrame:
     """``measured`` with ``distance``, ``strangeness`` and ``kept``.
 
     ``distance`` adds up how far character classes and common words stray from
-    the nearest reference; ``strangeness`` is its share of the limit for the
-    text's length: above 1 the document goes.  Both are null, and the document
-    stays, if the text is too short for histograms or no reference exists.
+    those of its language in ``known``; ``strangeness`` is its share of the limit
+    for the text's length: above 1 the document goes.  Both are null, and the
+    document stays, if the text is too short for histograms or its language has
+    no reference.
     Documents that fail the plain rules go in any case.
     """
-    distances = [divergence(F.col("classes"), classes) + divergence(F.col("common"), common) for classes, common in known]
-    nearest = F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
-    strayed = materialize(measured.withColumn("distance", F.when(F.col("n_words") >= MIN_HISTOGRAM_WORDS, nearest)), "quality-distances")
+    key, classes, common = (free_name(measured, name) for name in ("_language", "_class_shares", "_word_shares"))
+    held = measured.join(known.toDF(key, classes, common), F.col(language) == F.col(key), "left")
+    distance = divergence(F.col("classes"), F.col(classes)) + divergence(F.col("common"), F.col(common))
+    held = held.withColumn("distance", F.when((F.col("n_words") >= MIN_HISTOGRAM_WORDS) & F.col(key).isNotNull(), distance))
+    strayed = materialize(held.drop(key, classes, common), "quality-distances")
     limit = F.lit(None).cast("double")
     for length, most in limits(strayed):
         limit = F.when(F.col("n_words") >= 2**length, most).otherwise(limit)
