@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 import tiktoken
@@ -72,6 +74,24 @@ def test_toxicity_learns_a_pair_of_words(spark, odd_texts):
     assert scored.where("score between 0 and 1").count() == odd_texts.count()
 
 
+def test_toxicity_finds_the_pair_among_many_words(spark):
+    """Made-up texts: only two of over 3,000 words together decide the label."""
+    dice = random.Random(1)
+
+    def row():
+        one, two = dice.choice(["red", "blue"]), dice.choice(["apple", "plum"])
+        return " ".join([one, two, *(f"word{dice.randrange(3_000)}" for _ in range(20))]), int((one == "red") != (two == "apple"))
+
+    train, test = [row() for _ in range(1_200)], [row() for _ in range(200)]
+    model = toxicity.fit(spark.createDataFrame(train, "text string, toxic int"))
+    judged = toxicity.score(spark.createDataFrame(test, "text string, toxic int"), model).collect()
+    assert sum(r["predicted"] == r["toxic"] for r in judged) >= 0.97 * len(judged)
+    for r in judged[:50]:  # the score is a plain sum over words and pairs
+        own = [model.column[t] for t in toxicity.terms(r["text"]) if t in model.column]
+        pairs = sum(float(model.vectors[a] @ model.vectors[b]) for a, b in combinations(own, 2))
+        assert abs(r["score"] - 1 / (1 + math.exp(-model.bias - sum(map(float, model.weights[own])) - pairs))) < 1e-3
+
+
 def _plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]

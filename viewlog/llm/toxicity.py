@@ -27,8 +27,10 @@ from viewlog.sources.tables import read_table
 BUCKETS = 1 << 18
 #: Labelled texts used for fitting, at most, for each of the two labels.
 TRAINING_ROWS = 3_000
-#: Buckets with a weight and a vector: those whose frequency differs most between the labels.
-FEATURES = 256
+#: Buckets with a weight and a vector: those whose frequency differs most between the labels, alone or in pairs.
+FEATURES, PAIRED_FEATURES = 256, 256
+#: Most frequent buckets whose pairs are looked at, and by how many standard errors a pair must tell more than either of the two.
+PAIRED_BUCKETS, PAIR_GAIN = 4_096, 6.5
 FACTORS = 4
 STEPS = 150
 #: Pull of weights and vectors towards zero.
@@ -77,14 +79,44 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows:
     return _train(sample["terms"].tolist(), target)
 
 
+def telling(with_one: np.ndarray, with_zero: np.ndarray, texts: int) -> np.ndarray:
+    """How far shares of the texts of each label differ, in about the same unit for rare and frequent terms."""
+    return abs(with_one - with_zero) / np.sqrt(with_one + with_zero + 2 / texts)
+
+
+def telling_pairs(rows: list[list[int]], each: np.ndarray, target: np.ndarray, buckets: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Those of ``buckets`` whose pairs tell clearly more than they do ``alone``, most telling pairs first."""
+    place = np.full(BUCKETS, -1)
+    place[buckets] = np.arange(len(buckets))
+    held = np.zeros((len(rows), len(buckets)), np.float32)
+    for n, row in enumerate(rows):
+        at = place[np.asarray(row, int)]
+        held[n, at[at >= 0]] = 1
+    sides = [(held[target == side], 2 * each[target == side][:, None].astype(np.float32)) for side in (1, 0)]
+    error = np.sqrt(2 / min(len(side) for side, _ in sides))
+    best = []
+    for first in range(0, len(buckets), 512):
+        part = slice(first, first + 512)
+        shares = [(side[:, part] * weight).T @ side for side, weight in sides]
+        gain = telling(*shares, len(rows)) - np.maximum(alone[part, None], alone[None, :])
+        one, two = np.nonzero(gain > PAIR_GAIN * error)
+        best += zip(-gain[one, two], one + first, two)
+    best.sort()
+    found = dict.fromkeys(int(n) for _, one, two in best for n in (one, two))
+    return buckets[list(found)[:PAIRED_FEATURES]]
+
+
 def _train(rows: list[np.ndarray], target: np.ndarray) -> FactorizationMachine:
-    """Full-batch Adam on the most telling buckets."""
+    """Full-batch Adam on the buckets that tell most, alone or in pairs."""
     each = np.where(target > 0, 0.5 / target.sum(), 0.5 / (1 - target).sum())
     flat, owner = np.concatenate(rows).astype(int), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     share = [np.bincount(flat, each[owner] * 2 * (target[owner] == side), BUCKETS) for side in (0, 1)]
-    spread = np.sqrt(share[0] + share[1] + 2 / len(rows))
-    telling = abs(share[1] - share[0]) / spread
-    chosen = np.lexsort((-share[0] - share[1], -telling.round(6)))[:FEATURES]  # frequent buckets first where labels tell nothing
+    alone = telling(share[1], share[0], len(rows))
+    chosen = np.lexsort((-share[0] - share[1], -alone.round(6)))[:FEATURES]  # frequent buckets first where labels tell nothing
+    frequent = np.argsort(-share[0] - share[1], kind="stable")[:PAIRED_BUCKETS]
+    frequent = frequent[share[0][frequent] + share[1][frequent] > 0]
+    paired = telling_pairs(rows, each, target, frequent, alone[frequent])
+    chosen = np.concatenate([chosen, paired[~np.isin(paired, chosen)]])
     column = {int(bucket): n for n, bucket in enumerate(chosen)}
     x = np.zeros((len(rows), len(chosen)), np.float32)
     for n, row in enumerate(rows):
