@@ -1,19 +1,23 @@
 """Benchmark passages in training texts, found by spaced seeds.
 
 A seed hashes a few words at fixed places of a short window and ignores the
-others, so a passage still gives hits when some of its words were replaced.
-Hits between texts and benchmark items are grouped by how the item lies on the
-text, and each such placement is checked word by word: it counts if enough
-words agree in some stretch of the item.
+others, so a passage still gives hits when some of its words were replaced.  The
+masks are chosen so that every passage that counts gives a hit, wherever its
+replaced words stand.  Hits between texts and benchmark items are grouped by how
+the item lies on the text, and each such placement is checked word by word: it
+counts if enough words agree in some stretch of the item.
 
 Words are runs of letters and digits in lower case.  Everything is built from
-DataFrame functions.  Texts are not shuffled: seeds meet the benchmark's seed
-table where the text is read, as long as that table is small enough to send
-around; a larger one is joined by shuffling seeds.
+DataFrame functions.  Texts are not shuffled: Spark joins seeds with the
+benchmark's seed table where the text is read, as long as it finds that table
+small enough to send around, and by shuffling seeds otherwise.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +25,36 @@ from viewlog.llm.common import free_name
 from viewlog.sources.state import materialize
 from viewlog.sources.tables import read_table
 
-#: Seed masks: 1 marks the words that count.  Every mask has six.
-MASKS = ("11101101", "1101010011", "1011001101")
-#: An item is in a text if, somewhere in ``STRETCH`` words of it, at most ``REPLACED`` differ.
+#: An item is in a text if, somewhere in ``STRETCH`` words of it, at most ``REPLACED`` differ; of shorter items, as large a share.
 STRETCH, REPLACED = 13, 3
-#: Most seeds of the benchmark that are sent to every executor (16 bytes each, and their places).
-BROADCAST_SEEDS = 1_000_000
+#: Items with fewer words than ``WHOLE`` must be there unchanged, and those with fewer than ``FEWEST`` are no evidence.
+WHOLE, FEWEST = 8, 5
+#: Words that a seed counts, at most.
+WEIGHT = 6
+
+
+def replaceable(words: int) -> int:
+    """How many words of a stretch of ``words`` words may differ."""
+    return 0 if words < WHOLE else words * REPLACED // STRETCH
+
+
+@lru_cache
+def masks(words: int) -> tuple[tuple[int, ...], ...]:
+    """Places that seeds count, for stretches of ``words`` words: whatever words are replaced, one mask fits between them.
+
+    Each mask is the one that fits most of the choices of replaced words that no earlier one fits.
+    """
+    weight = min(WEIGHT, words - replaceable(words)) if replaceable(words) else words
+    left = {sum(1 << n for n in places) for places in combinations(range(words), replaceable(words))}
+    shapes = [(0, *rest) for rest in combinations(range(1, words), weight - 1)]
+    placed = {shape: [sum(1 << n + at for n in shape) for at in range(words - shape[-1])] for shape in shapes}
+    found = []
+    while left:
+        fitting = {shape: {gone for gone in left if any(not gone & mask for mask in spots)} for shape, spots in placed.items()}
+        best = max(shapes, key=lambda shape: (len(fitting[shape]), -shape[-1]))
+        found.append(best)
+        left -= fitting[best]
+    return tuple(found)
 
 
 def word_hashes(text: Column) -> Column:
@@ -34,50 +62,57 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(df: DataFrame, words: str) -> DataFrame:
-    """``df`` with one row for each place ``at`` (from 0) and mask that fits, and the ``seed`` there."""
-    shortest = min(map(len, MASKS))
-    places = F.when(F.size(words) >= shortest, F.sequence(F.lit(0), F.size(words) - shortest))
-    placed = df.withColumn("at", F.explode(places))
+def seeds(df: DataFrame, words: str, lengths: list[int]) -> DataFrame:
+    """``df`` with one row for each place ``at`` (from 0) and mask that fits there, and the ``seed``.
+
+    The masks are those for stretches of each of ``lengths`` words.
+    """
+    shapes = sorted({shape for length in lengths for shape in masks(length)})
+    if not shapes:
+        return df.select("*", F.lit(0).alias("at"), F.lit(0).cast("long").alias("seed")).where(F.lit(False))
+    placed = df.withColumn("at", F.explode(F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1))))
     hashes = [
-        F.xxhash64(F.lit(n), *[F.get(F.col(words), F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]) for n, mask in enumerate(MASKS)
+        F.when(F.col("at") + shape[-1] < F.size(words), F.xxhash64(F.lit(n), *[F.get(F.col(words), F.col("at") + place) for place in shape]))
+        for n, shape in enumerate(shapes)
     ]
-    return placed.withColumn("seed", F.explode(F.array(*hashes)))
+    return placed.withColumn("seed", F.explode(F.array(*hashes))).where(F.col("seed").isNotNull())
 
 
 def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(key, item_ids, matched_words)``: one row for each document that holds a benchmark item.
 
     Both tables need ``text``; ``benchmark`` has ``item_id``.  ``item_ids`` lists
-    the items in order, ``matched_words`` is the best item's number of agreeing
-    words.  A null text holds nothing, and an item shorter than the shortest
-    mask is never found.  Rows with equal keys count as one document.
+    the items in order, without those that have no id; ``matched_words`` is the
+    best item's number of agreeing words.  A null text holds nothing, and items of
+    fewer than ``FEWEST`` words are in no text.  Documents with equal keys count
+    as one, those without a key too.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", word_hashes(F.col("text")).alias("item"))
-    items = materialize(items, "benchmark-items")
-    table = materialize(seeds(items, "item").select("seed", "item_id", F.col("at").alias("item_at")).distinct(), "benchmark-seeds")
-    if table.count() <= BROADCAST_SEEDS:
-        table = F.broadcast(table)
-    longest = items.agg(F.coalesce(F.max(F.size("item")), F.lit(0))).first()[0]
+    row = F.monotonically_increasing_id().alias("item_row")
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= FEWEST)
+    items = materialize(items.select(row, "item_id", "item", F.size("item").alias("item_size")), "benchmark-items")
+    lengths = [r[0] for r in items.select(F.least("item_size", F.lit(STRETCH))).distinct().collect()]  # STRETCH values at most
+    table = seeds(items, "item", lengths).select("seed", "item_row", "item_size", F.col("at").alias("item_at")).distinct()
+    table = materialize(table, "benchmark-seeds")
     texts = documents.where(F.col("text").isNotNull()).select(key, word_hashes(F.col("text")).alias("words"))
     first = F.col("at") - F.col("item_at")  # where the item's first word would stand
     placements = (
-        seeds(texts, "words")
+        seeds(texts, "words", lengths)
         .join(table, "seed")
         .select(
             key,
-            "item_id",
+            "item_row",
             first.alias("first"),
-            F.slice("words", F.greatest(first, F.lit(0)) + 1, F.lit(longest)).alias("part"),
+            F.slice("words", F.greatest(first, F.lit(0)) + 1, F.col("item_size")).alias("part"),
         )
-        .dropDuplicates([key, "item_id", "first"])
+        .dropDuplicates([key, "item_row", "first"])
     )
     agree = F.transform("item", lambda w, i: (F.get("part", i + F.least(F.col("first"), F.lit(0))) == w).cast("int"))
-    stretch = F.least(F.size("item"), F.lit(STRETCH))
-    allowed = F.floor(stretch * REPLACED / STRETCH)
-    matched = placements.join(items, "item_id").withColumn("agree", F.transform(agree, lambda a: F.coalesce(a, F.lit(0))))
+    stretch = F.least(F.col("item_size"), F.lit(STRETCH))
+    allowed = F.when(F.col("item_size") < WHOLE, 0).otherwise(F.floor(stretch * REPLACED / STRETCH))
+    matched = placements.join(items.drop("item_size"), "item_row").withColumn("item_size", F.size("item"))
+    matched = matched.withColumn("agree", F.transform(agree, lambda a: F.coalesce(a, F.lit(0))))
     near = F.exists(
-        F.sequence(F.lit(1), F.size("item") - stretch + 1),
+        F.sequence(F.lit(1), F.col("item_size") - stretch + 1),
         lambda i: F.aggregate(F.slice("agree", i, stretch), F.lit(0), lambda a, b: a + b) >= stretch - allowed,
     )
     return (
