@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewlog.llm.common import free_name
 from viewlog.sources.tables import read_table
 
 #: Split pattern of the public 50k byte-level vocabulary: contractions, letters, digits, symbols, white space.
@@ -287,5 +288,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` with the token ids of ``text`` in ``tokens``."""
-    return encode(documents, default_ranks())
+    """``documents`` with the token ids of ``text`` in ``tokens``, and the digest of the text decoded from them in ``decoded_sha256``."""
+    ranks = default_ranks()
+    decoded = free_name(documents, "_decoded")
+    return decode(encode(documents, ranks), ranks, decoded=decoded).withColumn("decoded_sha256", F.sha2(decoded, 256)).drop(decoded)
