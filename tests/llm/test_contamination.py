@@ -51,7 +51,9 @@ def test_every_choice_of_three_replaced_words_is_found(spark):
     assert len(compare(spark, documents, [(1, " ".join(item))])) == 286
 
 
-def test_items_of_all_lengths(spark):
+@pytest.mark.parametrize("most", [contamination.SLICE, 300])
+def test_items_of_all_lengths(spark, monkeypatch, most):
+    monkeypatch.setattr(contamination, "SLICE", most)
     dice = random.Random(2)
     items = [(n if n % 4 else None, " ".join(f"i{n}w{i}" for i in range(length))) for n, length in enumerate([1, 4, 5, 6, 7, 8, 9, 11, 12, 13, 14, 30])]
     documents = []

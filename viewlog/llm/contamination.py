@@ -8,14 +8,14 @@ the item lies on the text, and each such placement is checked word by word: it
 counts if enough words agree in some stretch of the item.
 
 Words are runs of letters and digits in lower case.  Everything is built from
-DataFrame functions.  Texts are not shuffled: Spark joins seeds with the
-benchmark's seed table where the text is read, as long as it finds that table
-small enough to send around, and by shuffling seeds otherwise.
+DataFrame functions.  Texts are not shuffled: their seeds meet those of the
+benchmark where the text is read.  The benchmark's seeds are sent there in slices
+of bounded size; a large benchmark takes one pass over the texts for each slice.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,8 @@ STRETCH, REPLACED = 13, 3
 WHOLE, FEWEST = 8, 5
 #: Words that a seed counts, at most.
 WEIGHT = 6
+#: Seeds of the benchmark that are sent to every executor at a time, about (24 bytes each).
+SLICE = 1_000_000
 
 
 def replaceable(words: int) -> int:
@@ -95,17 +97,13 @@ def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Dat
     table = materialize(table, "benchmark-seeds")
     texts = documents.where(F.col("text").isNotNull()).select(key, word_hashes(F.col("text")).alias("words"))
     first = F.col("at") - F.col("item_at")  # where the item's first word would stand
-    placements = (
-        seeds(texts, "words", lengths)
-        .join(table, "seed")
-        .select(
-            key,
-            "item_row",
-            first.alias("first"),
-            F.slice("words", F.greatest(first, F.lit(0)) + 1, F.col("item_size")).alias("part"),
-        )
-        .dropDuplicates([key, "item_row", "first"])
-    )
+    part = F.slice("words", F.greatest(first, F.lit(0)) + 1, F.col("item_size")).alias("part")
+    slices = table.count() // SLICE + 1
+    hits = [
+        seeds(texts, "words", lengths).join(F.broadcast(table.where(F.pmod(F.xxhash64("item_row"), F.lit(slices)) == n)), "seed").select(key, "item_row", first.alias("first"), part)
+        for n in range(slices)
+    ]
+    placements = reduce(DataFrame.unionAll, hits).dropDuplicates([key, "item_row", "first"])
     agree = F.transform("item", lambda w, i: (F.get("part", i + F.least(F.col("first"), F.lit(0))) == w).cast("int"))
     stretch = F.least(F.col("item_size"), F.lit(STRETCH))
     allowed = F.when(F.col("item_size") < WHOLE, 0).otherwise(F.floor(stretch * REPLACED / STRETCH))
