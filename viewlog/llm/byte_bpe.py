@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlog.llm.common import free_name
+from viewlog.sources.state import materialize
 from viewlog.sources.tables import read_table
 
 #: Split pattern of the public 50k byte-level vocabulary: contractions, letters, digits, symbols, white space.
@@ -245,6 +246,10 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", tokens: s
     return df.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(run, schema)
 
 
+#: Texts that a task decodes before it hands them on.
+DECODED_ROWS = 500
+
+
 def decode(df: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
     """``df`` with the bytes that column ``tokens`` stands for in column ``decoded`` (binary; no tokens: empty).
 
@@ -257,9 +262,11 @@ def decode(df: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens", decod
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
-            texts = [b"".join(map(token.__getitem__, row or ())) for row in _id_rows(batch[tokens])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*kept, decoded])
+        for whole in batches:
+            for first in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(first, DECODED_ROWS)
+                texts = [b"".join(map(token.__getitem__, row or ())) for row in _id_rows(batch[tokens])]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*kept, decoded])
 
     return df.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(run, schema)
 
@@ -291,4 +298,6 @@ def encode_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -
     """``documents`` with the token ids of ``text`` in ``tokens``, and the digest of the text decoded from them in ``decoded_sha256``."""
     ranks = default_ranks()
     decoded = free_name(documents, "_decoded")
-    return decode(encode(documents, ranks), ranks, decoded=decoded).withColumn("decoded_sha256", F.sha2(decoded, 256)).drop(decoded)
+    # Stored in between, so that an executor does not hold the Python workers of both steps at the same time.
+    encoded = materialize(encode(documents, ranks), "encoded-documents")
+    return decode(encoded, ranks, decoded=decoded).withColumn("decoded_sha256", F.sha2(decoded, 256)).drop(decoded)
