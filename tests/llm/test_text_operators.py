@@ -165,6 +165,26 @@ def test_shards_are_near_equal_and_gapless(spark, medium, odd_texts):
     assert sharding.assign_shards(same.where("false")).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Groups of 0.1 to 5 % of all rows stay whole, and columns named as the operator's own ones pass through."""
+    groups = {1: 40, 2: 200, 3: 400, 4: 800, 5: 1200, 6: 2000, (1 << 32) - 1: 2000, 0: 1000}
+    rows = [(n, 100, n * 2_654_435_761 % (1 << 32), n) for n in range(40_000 - sum(groups.values()))]
+    for group, size in groups.items():
+        rows += [(len(rows) + n, 100, group, n) for n in range(size)]
+    placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, size long, text_crc32 long, _key long"))
+    found = placed.collect()
+    assert sorted((r["doc_id"], r["_key"]) for r in found) == [(doc_id, key) for doc_id, _, _, key in rows]
+    for group in groups:
+        assert len({r["shard"] for r in found if r["text_crc32"] == group}) == 1
+    shards = Counter(r["shard"] for r in found)
+    assert len(shards) == 16 and max(shards.values()) < 1.1 * 2500 and min(shards.values()) > 0.9 * 2500
+    assert len({(r["shard"], r["slot"]) for r in found}) == len(rows) and all(r["slot"] < shards[r["shard"]] for r in found)
+
+
+def test_numerals_are_no_letters():
+    assert not any(len(language.trigrams(text)) for text in ("½ ² ① Ⅷ", "12_3", "٣", None, "")) and len(language.trigrams("½a"))
+
+
 def test_url_cascade_is_exact(spark):
     keys = spark.range(20_000).select(F.concat(F.lit("k"), "id").alias("key"))
     cascade = url_rules.build_cascade(keys.where("hash(key) % 10 = 0"), keys)
