@@ -13,6 +13,7 @@ Fitting gathers trigram counts per language with Spark; prediction is map-only.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,7 +36,9 @@ SHARPNESS = 2.0
 AMBIGUOUS_SHARE = 0.35
 UNDETERMINED = "und"
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Signs such as ``½`` and ``Ⅷ``, which patterns take for word characters though they are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+_NO_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
 
 
 def trigrams(text: str | None) -> np.ndarray:
