@@ -7,7 +7,7 @@ import os
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import tiktoken
@@ -241,6 +241,36 @@ def test_chat_transcript_in_one_text(spark):
     assert [r["line"] for r in rows] == list(range(9))
 
 
+def test_chat_leaves_ordinary_texts_whole(spark):
+    """The turns are made up for the test: colons in plain language are no change of speaker."""
+    turns = [("user", "Which is right?\na: the first one\nb: the second one"), ("assistant", "Answer: 42"), ("user", "Context: my cat is ill."), ("assistant", "I see.\nQ: how old?\nA: tell me")]
+    table = spark.createDataFrame([(1, n, role, text) for n, (role, text) in enumerate(turns * 5)], "conv_id int, turn int, role string, text string")
+    assert [(r["role"], r["text"]) for r in chat.parse(table).orderBy("line").collect()] == turns * 5
+
+
+def test_chat_roles_are_the_best_of_all_paths(spark):
+    """Every path through short conversations is scored.  The turns are made up for the test."""
+    draw = random.Random(3)
+    texts = ["hi", "why?", "x" * 60, "y\n" * 150, "Answer: no", "Human: yes", "System: on"]
+    turns = [(c, n, draw.choice(["user", "assistant", "system", None, "?"]), draw.choice(texts)) for c in range(40) for n in range(draw.randint(1, 6))]
+    table = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    lines = chat._numbered(chat._turns(table, "conv_id", "turn", "role", "text"))
+    model, seen, found = chat.fit(lines), {}, {}
+    for r in lines.orderBy("conv_id", "line").collect():
+        seen.setdefault(r["conv_id"], []).append((r["marker"] * 4 + r["hint"]) * chat.SHAPES + r["shape"])
+    for r in chat.parse(table).orderBy("conv_id", "line").collect():
+        found.setdefault(r["conv_id"], []).append(chat.ROLES.index(r["role"]))
+
+    def score(path, codes):
+        moves = sum(model.move[a][b] for a, b in zip(path, path[1:]))
+        return model.start[path[0]] + moves + sum(model.seen[role][code] for role, code in zip(path, codes))
+
+    assert found.keys() == seen.keys()
+    for conversation, codes in seen.items():
+        best = max(score(path, codes) for path in product(range(3), repeat=len(codes)))
+        assert math.isclose(score(found[conversation], codes), best)
+
+
 def test_bounded_sample_of_any_share(spark):
     """The share may be far below one in a million."""
     ids = spark.range(0, 4_000_000, numPartitions=4)

@@ -1,8 +1,10 @@
 """Chat formatting: who speaks on each line of a transcript, and every turn in one canonical form.
 
 Speakers are hidden states of a Markov model.  A line shows a speaker marker
-(``User:`` in the text or a role given beside it, under many names, or none) and
-plain features: its length, whether it asks, whether it has several lines.
+(a role given beside it or, without one, ``User:`` at its start, under many
+names), perhaps a hint (such a start of a text whose role is given, which may be
+plain language: ``Answer: 42``) and plain features: its length, whether it asks,
+whether it has several lines.
 Probabilities are counted over all lines whose marker is known.  The Viterbi
 path through a conversation then gives every line a role, also where markers are
 missing or contradict the course of the talk.
@@ -37,6 +39,8 @@ INLINE = r"(?i)^\s*[\[<*#]*\s*(" + NAMES + r")\s*[\]>*]*\s*:\s*"
 AHEAD = r"(?=[^\S\n]*+[\[<*#]*+[^\S\n]*+(?:" + NAMES + r")[^\S\n]*+[\]>*]*+[^\S\n]*+:)"
 #: Chance that a marker names the true speaker.
 MARKER_TRUST = 0.98
+#: Chance that a hint names the true speaker.
+HINT_TRUST = 0.6
 SHAPES = 16
 BLOCK = 1_000
 
@@ -58,14 +62,21 @@ def _shape(body: Column) -> Column:
 
 
 class RoleModel:
-    """Log-probabilities of starts, transitions and observations (code: ``marker * SHAPES + shape``)."""
+    """Log-probabilities of starts, transitions and observations (code: ``(marker * 4 + hint) * SHAPES + shape``)."""
 
     def __init__(self, starts: np.ndarray, moves: np.ndarray, shapes: np.ndarray):
         share = lambda counts: np.log((counts + 1) / (counts + 1).sum(axis=-1, keepdims=True))
         self.start, self.move = share(starts), share(moves)
-        marker = np.full((3, 4), np.log((1 - MARKER_TRUST) / 2))
-        marker[np.arange(3), np.arange(3)], marker[:, 3] = np.log(MARKER_TRUST), 0.0
-        self.seen = (marker[:, :, None] + share(shapes)[:, None, :]).reshape(3, 4 * SHAPES)
+        marker, hint = self._named(MARKER_TRUST), self._named(HINT_TRUST)
+        seen = marker[:, :, None, None] + hint[:, None, :, None] + share(shapes)[:, None, None, :]
+        self.seen = seen.reshape(3, 16 * SHAPES)
+
+    @staticmethod
+    def _named(trust: float) -> np.ndarray:
+        """Score of each role (rows) if role 0, 1, 2 or none (columns) is named with this much trust."""
+        scores = np.full((3, 4), np.log((1 - trust) / 2))
+        scores[np.arange(3), np.arange(3)], scores[:, 3] = np.log(trust), 0.0
+        return scores
 
     def transfer(self, codes: np.ndarray) -> np.ndarray:
         """Best score from each role before the block to each role on its last line."""
@@ -101,7 +112,7 @@ class RoleModel:
 
 
 def fit(lines: DataFrame) -> RoleModel:
-    """Count starts, transitions and shapes over all lines with a known marker (columns as made in ``parse``)."""
+    """Count starts, transitions and shapes over all lines with a known marker (columns as made in ``_numbered``)."""
     known = lines.where("marker < 3")
     counts = known.groupBy("marker", "previous", "shape").count().collect()  # at most 3 * 5 * SHAPES rows
     starts, moves, shapes = np.zeros(3), np.zeros((3, 3)), np.zeros((3, SHAPES))
@@ -114,46 +125,75 @@ def fit(lines: DataFrame) -> RoleModel:
     return RoleModel(starts, moves, shapes)
 
 
-def parse(df: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
-    """``(conv_id, turn, line, role, text, rendered)``: every line of talk in ``df`` with its recovered role and canonical form.
-
-    A text is one line of talk, or several if markers stand at the start of
-    later lines in it: it is cut there.  ``line`` counts them from 0 in each
-    conversation by ``turn``, nulls first; equal turns follow their text and
-    role.  A marker is removed from its text and counts more than ``role``.  A
-    null text is an empty turn.  Other columns of ``df`` are left out.
-    """
-    spark = df.sparkSession
-    body = F.coalesce(F.col(text), F.lit(""))
-    given = _role_number(F.col(role))
+def _turns(df: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:
+    """``(conv_id, turn, parts, tie)``: one row per row of ``df``, its text as one or several lines of talk."""
+    body, given = F.coalesce(F.col(text), F.lit("")), _role_number(F.col(role))
 
     def read(part: Column) -> Column:
-        inline = F.regexp_extract(part, INLINE, 1)
-        marker = F.when(inline != "", _role_number(inline)).otherwise(given)
-        return F.struct(F.regexp_replace(part, INLINE, "").alias("text"), marker.alias("marker"))
+        return F.struct(F.regexp_replace(part, INLINE, "").alias("text"), _role_number(F.regexp_extract(part, INLINE, 1)).alias("marker"), F.lit(3).alias("hint"))
 
-    parts = F.transform(F.split(F.regexp_replace(body, r"(?i)^\s++" + AHEAD, ""), r"(?i)\r?\n" + AHEAD), read)
-    order = Window.partitionBy("conv_id").orderBy("turn", "parts")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    split = F.transform(F.split(F.regexp_replace(body, r"(?i)^\s++" + AHEAD, ""), r"(?i)\r?\n" + AHEAD), read)
+    hint = _role_number(F.regexp_extract(body, INLINE, 1))
+    transcript = (hint < 3) & (F.size(F.array_distinct(F.transform(split, lambda part: part["marker"]))) > 1)
+    whole = F.when(given < 3, F.struct(body.alias("text"), given.alias("marker"), hint.alias("hint"))).otherwise(read(body))
+    parts = F.when(transcript, split).otherwise(F.array(whole))
+    turns = df.select(F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), parts.alias("parts"))
+    return turns.withColumn("tie", F.xxhash64("parts"))
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """``(conv_id, turn, line, marker, previous, shape, hint, block, text)``: the lines of ``turns``, numbered in each conversation.
+
+    Turns are stored in ranges of conversation and turn, so that a long
+    conversation lies in several.  Rows are numbered inside a range and moved
+    on by what the conversation has in earlier ones.
+    """
+    place = ["conv_id", "turn", "tie"]
+    stored = materialize(turns.repartitionByRange(*place).withColumn("piece", F.spark_partition_id()), "chat-turns")
+    last = F.element_at("parts", -1)["marker"]
+    pieces = stored.groupBy("conv_id", "piece").agg(F.sum(F.size("parts")).alias("n"), F.max_by(last, F.struct("turn", "tie")).alias("last"))
+    course = Window.partitionBy("conv_id").orderBy("piece")
+    pieces = pieces.select(
+        F.col("conv_id").alias("conv"),
+        F.col("piece").alias("at_piece"),
+        F.coalesce(F.sum("n").over(course.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.lag("last", 1, -1).over(course).alias("entering"),
+    )
+    order = Window.partitionBy("conv_id", "piece").orderBy("turn", "tie")
+    earlier = F.coalesce(F.sum(F.size("parts")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     lines = (
-        df.select(F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), parts.alias("parts"))
-        .select(
-            "*",
-            F.coalesce(F.sum(F.size("parts")).over(earlier), F.lit(0)).alias("first"),
-            F.lag(F.element_at("parts", -1)["marker"], 1, -1).over(order).alias("before"),
-        )
-        .withColumn("parts", F.transform("parts", lambda p, i: F.struct(p["text"], p["marker"], F.get("parts", i - 1)["marker"].alias("previous"))))
+        stored.withColumns({"earlier": earlier, "before": F.lag(last).over(order)})
+        .join(pieces, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("piece") == F.col("at_piece")))
+        .select("conv_id", "turn", (F.col("earlier") + F.col("offset")).alias("first"), F.coalesce("before", "entering").alias("before"), "parts")
+        .withColumn("parts", F.transform("parts", lambda part, i: part.withField("previous", F.get("parts", i - 1)["marker"])))
         .select("conv_id", "turn", "first", "before", F.posexplode("parts").alias("at", "part"))
         .select(
             "conv_id",
             "turn",
-            F.col("part.marker").alias("marker"),
-            F.col("part.text").alias("text"),
             (F.col("first") + F.col("at")).cast("int").alias("line"),
+            F.col("part.marker").alias("marker"),
             F.coalesce("part.previous", "before").alias("previous"),
+            _shape(F.col("part.text")).alias("shape"),
+            F.col("part.hint").alias("hint"),
+            F.col("part.text").alias("text"),
         )
     )
-    lines = materialize(lines.withColumns({"shape": _shape(F.col("text")), "block": F.floor(F.col("line") / BLOCK)}), "chat-lines")
+    return lines.withColumn("block", F.floor(F.col("line") / BLOCK))
+
+
+def parse(df: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+    """``(conv_id, turn, line, role, text, rendered)``: every line of talk in ``df`` with its recovered role and canonical form.
+
+    A text is one line of talk.  Only a transcript, which opens with a marker and
+    has markers of two roles or more at the start of its lines, is cut there into
+    several.  Markers are removed from transcripts and from texts whose ``role``
+    is unknown; any other text stays as it is.  ``line`` counts from 0 in each
+    conversation by ``turn``, nulls first; equal turns follow in an order that
+    depends on their role and text only.  A null text is an empty turn.  Other
+    columns of ``df`` are left out.
+    """
+    spark = df.sparkSession
+    lines = materialize(_numbered(_turns(df, conversation, turn, role, text)), "chat-lines")
     model = spark.sparkContext.broadcast(fit(lines))
 
     def transfer(codes: pd.Series) -> pd.Series:
@@ -173,7 +213,7 @@ def parse(df: DataFrame, conversation: str = "conv_id", turn: str = "turn", role
     def trace(codes: pd.Series, before: pd.Series, last: pd.Series) -> pd.Series:
         return pd.Series([model.value.trace(c, int(b), int(e)) for c, b, e in zip(codes, before, last)], dtype=object)
 
-    code = F.struct("line", (F.col("marker") * SHAPES + F.col("shape")).alias("code"))
+    code = F.struct("line", ((F.col("marker") * 4 + F.col("hint")) * SHAPES + F.col("shape")).alias("code"))
     blocks = lines.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(code)).alias("found")).select("conv_id", "block", F.col("found.code").alias("codes"))
     blocks = materialize(blocks.withColumn("table", F.pandas_udf(transfer, "array<double>")("codes")), "chat-blocks")
     linked = (
