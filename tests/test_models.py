@@ -115,3 +115,20 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1000).selectExpr("explode(array(id, id + 1)) AS via", "id AS node").selectExpr("node", "via")
     found = components(links.select("node"), links)
     assert found.count() == 1000 and found.where("component <> 0").count() == 0
+
+
+def _log_with_undated_viewers(spark, root):
+    """Tables made up for the test: every tenth contract only has records from a file without a date."""
+    contracts = spark.range(300).selectExpr("id", "concat('C', id) AS contract", "id % 3 = 0 AS quiet")
+    days = contracts.selectExpr("*", "explode(sequence(1, if(quiet, 9, 28), 3)) AS day")
+    name = "if(id % 10 = 0, 'late.json', concat('202403', lpad(day, 2, '0'), '.json')) AS file_path"
+    source = "named_struct('Contract', contract, 'Mac', contract, 'TotalDuration', 60 * day + id, 'AppName', 'KPLUS') AS _source"
+    days.selectExpr("concat(contract, '-', day) AS _id", source, name).write.parquet(f"{root}/view_records.parquet")
+    spark.sql("SELECT 'PERIOD' AS preset, 'KPLUS' AS app_name, 'tv' AS category").write.parquet(f"{root}/app_taxonomy.parquet")
+    contracts.selectExpr("contract", "cast(quiet AS int) AS churned").write.parquet(f"{root}/churn_labels.parquet")
+
+
+def test_contracts_without_a_dated_record_are_scored(spark, tmp_path):
+    _log_with_undated_viewers(spark, tmp_path)
+    scores = [r["churn_score"] for r in M.churn_model(spark, str(tmp_path), str(tmp_path / "model")).collect()]
+    assert len(scores) == 300 and all(0.0 <= score <= 1.0 for score in scores)
