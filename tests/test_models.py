@@ -132,3 +132,9 @@ def test_contracts_without_a_dated_record_are_scored(spark, tmp_path):
     _log_with_undated_viewers(spark, tmp_path)
     scores = [r["churn_score"] for r in M.churn_model(spark, str(tmp_path), str(tmp_path / "model")).collect()]
     assert len(scores) == 300 and all(0.0 <= score <= 1.0 for score in scores)
+
+
+def test_report_counts_contracts_without_a_dated_record(spark, tmp_path):
+    _log_with_undated_viewers(spark, tmp_path)
+    row = M.churn_model_report(spark, str(tmp_path)).first()
+    assert row["training_rows"] + row["holdout_rows"] == 300 and 0.0 <= row["holdout_auc"] <= 1.0
