@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from viewlog.llm import repeated_passages
@@ -66,3 +67,11 @@ def test_documents(spark, small):
     documents = [(r["doc_id"], r["text"]) for r in read_table(spark, small, "documents").collect()]
     found = repeated_passages.documents_without_repeats(spark, small).drop("kept_sha256").collect()
     assert sorted(map(tuple, found)) == sorted(row[:4] for row in plain_removal(documents))
+
+
+def test_texts_are_kept_small_between_the_steps():
+    texts = ["".join(random.Random(n).choices("abcdefgh", k=5_000)) for n in range(20)]
+    batch = pa.RecordBatch.from_pydict({"row": list(range(20)), "id": list(range(20)), "body": [text.encode() for text in texts]})
+    (block,) = [row for part in repeated_passages._pack(iter([batch]), 1 << 20) for row in part.to_pylist()]
+    assert len(block["bytes"]) < 20 * 5_000 / 2
+    assert repeated_passages._open_block(block)[2].tobytes() == "".join(texts).encode()

@@ -14,7 +14,8 @@ To sort only what can match, and in parts:
 3. What was found goes back to the texts, which are cut.
 
 Documents are handled in blocks.  A block sends an anchor, or a passage, only
-once, however many of its documents have it.
+once, however many of its documents have it.  Texts are compressed whenever they
+are stored or sent.
 """
 
 from __future__ import annotations
@@ -33,9 +34,11 @@ from viewlog.sources.tables import read_table
 
 SPAN, GRAM = 50, 20
 #: Bytes of text in a block (more if a single document is longer), and behind each of the parts that anchors are dealt to.
-BLOCK, PART = 2 << 20, 16 << 20
+BLOCK, PART = 2 << 20, 8 << 20
 #: Windows that are sorted at a time, unless more share an anchor.
 WINDOWS = 400_000
+#: Passages that are copied at a time.
+COPIED = 10_000
 
 _BASE = 0x9E3779B97F4A7C15
 _NO_ID = np.iinfo(np.int64).max
@@ -53,6 +56,21 @@ def _firsts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, changes)) if len(columns[0]) else np.zeros(0, np.int64)
 
 
+def _compress(text: bytes | np.ndarray) -> bytes:
+    return pa.compress(text, "zstd", asbytes=True)
+
+
+def _decompress(text: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(text, size, "zstd"), np.uint8)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches, of which only one at a time is copied."""
+    for batch in batches:
+        for number in range(batch.num_rows):
+            yield batch.slice(number, 1).to_pylist()[0]
+
+
 def _pack(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Documents side by side in blocks of ``most`` bytes at most, or one document."""
     for batch in batches:
@@ -62,7 +80,7 @@ def _pack(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
             last = max(int(np.searchsorted(ends, ends[first] - sizes[first] + most, "right")), first + 1)
             part = batch.slice(first, last - first)
             text = b"".join(part.column("body").cast(pa.binary()).to_pylist())
-            block = {"block": part.column("row")[0].as_py(), "ids": part.column("id").to_pylist(), "lengths": sizes[first:last].tolist(), "bytes": text}
+            block = {"block": part.column("row")[0].as_py(), "ids": part.column("id").to_pylist(), "lengths": sizes[first:last].tolist(), "bytes": _compress(text)}
             yield pa.RecordBatch.from_pylist([block], _BLOCKS)
             first = last
 
@@ -107,22 +125,21 @@ def _anchors_by_part(anchors: np.ndarray, documents: np.ndarray, parts: int) ->
 
 def _open_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids = np.array([_NO_ID if key is None else key for key in row["ids"]], np.int64)
-    return ids, np.array(row["lengths"], np.int64), np.frombuffer(row["bytes"], np.uint8)
+    return ids, np.array(row["lengths"], np.int64), _decompress(row["bytes"], sum(row["lengths"]))
 
 
 def _send_anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """The anchors of each block, 4 bytes each; those that two of its documents have are sent twice."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            _, lengths, text = _open_block(row)
-            anchors, documents, _, _ = passages(text, lengths)
-            own, twice, starts = _anchors_by_part(anchors, documents, parts)
-            sent = [
-                (part, row["block"], np.repeat((own[a:b] // np.uint64(parts)).astype(np.uint32), 1 + twice[a:b]).tobytes())
-                for part, (a, b) in enumerate(zip(starts[:-1], starts[1:]))
-                if a < b
-            ]
-            yield pa.RecordBatch.from_pylist([dict(zip(("part", "block", "anchors"), values)) for values in sent], _ANCHORS)
+    for row in _rows(batches):
+        _, lengths, text = _open_block(row)
+        anchors, documents, _, _ = passages(text, lengths)
+        own, twice, starts = _anchors_by_part(anchors, documents, parts)
+        sent = [
+            (part, row["block"], np.repeat((own[a:b] // np.uint64(parts)).astype(np.uint32), 1 + twice[a:b]).tobytes())
+            for part, (a, b) in enumerate(zip(starts[:-1], starts[1:]))
+            if a < b
+        ]
+        yield pa.RecordBatch.from_pylist([dict(zip(("part", "block", "anchors"), values)) for values in sent], _ANCHORS)
 
 
 def _mark_shared(sent: pd.DataFrame) -> pd.DataFrame:
@@ -138,6 +155,12 @@ def _slices(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _side_by_side(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Several slices of ``text``, one after the other."""
+    some = [slice(first, first + COPIED) for first in range(0, len(starts), COPIED)]
+    return np.concatenate([text[:0], *(text[_slices(starts[s], sizes[s])] for s in some)])
+
+
 def _equal_texts(text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A number for each of the strings that lie side by side in ``text``; equal strings have equal numbers."""
     offsets = np.append(0, np.cumsum(sizes)).astype(np.int64)
@@ -158,33 +181,31 @@ def _send_passages(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa
     Of passages that are equal as a whole, only those of the block's earliest
     document are sent.  The windows of the others are ``gone`` already.
     """
-    for batch in batches:
-        for row in batch.to_pylist():
-            ids, lengths, text = _open_block(row)
-            anchors, documents, starts, counts = passages(text, lengths)
-            own, twice, edges = _anchors_by_part(anchors, documents, parts)
-            shared = []
-            for mark in row["marks"] or []:
-                a, b = edges[mark["part"]], edges[mark["part"] + 1]
-                place = np.cumsum(1 + twice[a:b]) - 1
-                shared.append(own[a:b][np.unpackbits(np.frombuffer(mark["shared"], np.uint8))[place] > 0])
-            kept = np.isin(anchors, np.concatenate(shared)) if shared else np.zeros(len(anchors), bool)
-            anchors, owners, starts, counts = anchors[kept], ids[documents[kept]], starts[kept], counts[kept]
-            first = _earliest(_equal_texts(text[_slices(starts, counts + SPAN - 1)], counts + SPAN - 1), owners) == owners
-            gone = np.stack([starts[~first], counts[~first]]).astype(np.uint32).tobytes()
-            order = np.flatnonzero(first)[np.argsort(anchors[first] % np.uint64(parts), kind="stable")]
-            anchors, owners, starts, counts = anchors[order], owners[order], starts[order], counts[order]
-            edges = np.searchsorted(anchors % np.uint64(parts), np.arange(parts + 1, dtype=np.uint64))
-            rows = []
-            for part in np.flatnonzero(np.diff(edges)).tolist():
-                at = slice(edges[part], edges[part + 1])
-                sent = text[_slices(starts[at], counts[at] + SPAN - 1)]
-                short = [(anchors[at] // np.uint64(parts)).astype(np.uint32), sent]
-                values = [owners[at], starts[at].astype(np.uint32), counts[at].astype(np.uint32), *short]
-                rows.append((part, row["block"], *[v.tobytes() for v in values], b""))
-            if gone:
-                rows.append((row["block"] % parts, row["block"], b"", b"", b"", b"", b"", gone))
-            yield pa.RecordBatch.from_pylist([dict(zip(_PASSAGES.names, values)) for values in rows], _PASSAGES)
+    for row in _rows(batches):
+        ids, lengths, text = _open_block(row)
+        anchors, documents, starts, counts = passages(text, lengths)
+        own, twice, edges = _anchors_by_part(anchors, documents, parts)
+        shared = []
+        for mark in row["marks"] or []:
+            a, b = edges[mark["part"]], edges[mark["part"] + 1]
+            place = np.cumsum(1 + twice[a:b]) - 1
+            shared.append(own[a:b][np.unpackbits(np.frombuffer(mark["shared"], np.uint8))[place] > 0])
+        kept = np.isin(anchors, np.concatenate(shared)) if shared else np.zeros(len(anchors), bool)
+        anchors, owners, starts, counts = anchors[kept], ids[documents[kept]], starts[kept], counts[kept]
+        first = _earliest(_equal_texts(_side_by_side(text, starts, counts + SPAN - 1), counts + SPAN - 1), owners) == owners
+        gone = np.stack([starts[~first], counts[~first]]).astype(np.uint32).tobytes()
+        order = np.flatnonzero(first)[np.argsort(anchors[first] % np.uint64(parts), kind="stable")]
+        anchors, owners, starts, counts = anchors[order], owners[order], starts[order], counts[order]
+        edges = np.searchsorted(anchors % np.uint64(parts), np.arange(parts + 1, dtype=np.uint64))
+        rows = []
+        for part in np.flatnonzero(np.diff(edges)).tolist():
+            at = slice(edges[part], edges[part + 1])
+            short = [values[at].astype(np.uint32).tobytes() for values in (starts, counts, anchors // np.uint64(parts))]
+            sent = _compress(_side_by_side(text, starts[at], counts[at] + SPAN - 1))
+            rows.append((part, row["block"], owners[at].tobytes(), *short, sent, b""))
+        if gone:
+            rows.append((row["block"] % parts, row["block"], b"", b"", b"", b"", b"", gone))
+        yield pa.RecordBatch.from_pylist([dict(zip(_PASSAGES.names, values)) for values in rows], _PASSAGES)
 
 
 def has_earlier_match(text: np.ndarray, windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -217,9 +238,12 @@ def _find_repeats(sent: pd.DataFrame, most: int) -> pd.DataFrame:
     def all_of(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(sent[name]), kind)
 
-    ids, text, anchors = all_of("ids", np.int64), all_of("text", np.uint8), all_of("anchors", np.uint32)
+    ids, anchors = all_of("ids", np.int64), all_of("anchors", np.uint32)
     starts, counts = all_of("starts", np.uint32).astype(np.int64), all_of("counts", np.uint32).astype(np.int64)
-    blocks = np.repeat(sent["block"].to_numpy(), sent["ids"].map(len).to_numpy() // 8)
+    passages_sent = sent["ids"].map(len).to_numpy() // 8
+    blocks = np.repeat(sent["block"].to_numpy(), passages_sent)
+    sizes = np.diff(np.append(0, np.cumsum(counts + SPAN - 1))[np.append(0, np.cumsum(passages_sent))])
+    text = np.concatenate([np.zeros(0, np.uint8), *(_decompress(t, size) for t, size in zip(sent["text"], sizes.tolist()) if size)])
     places = np.cumsum(counts + SPAN - 1) - counts - SPAN + 1
     equal = _equal_texts(text, counts + SPAN - 1)
     first = _earliest(equal, ids) == ids
@@ -250,23 +274,21 @@ def _find_repeats(sent: pd.DataFrame, most: int) -> pd.DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of every document in its block."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            _, lengths, text = _open_block(row)
-            change = np.zeros(len(text) + 1, np.int64)
-            for piece in row["gone"] or []:
-                start, count = np.frombuffer(piece, np.uint32).reshape(2, -1).astype(np.int64)
-                np.add.at(change, start, 1)
-                np.add.at(change, start + count + SPAN - 1, -1)
-            removed = np.cumsum(change)[:-1] > 0
-            ends = np.cumsum(lengths)
-            rows = []
-            for number, (a, b) in enumerate(zip((ends - lengths).tolist(), ends.tolist())):
-                own = removed[a:b]
-                spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-                rows.append((row["ids"][number], b - a, int(own.sum()), spans, text[a:b][~own].tobytes() if spans else text[a:b].tobytes()))
-            yield pa.RecordBatch.from_pylist([dict(zip(_LEFT.names, values)) for values in rows], _LEFT)
-
+    for row in _rows(batches):
+        _, lengths, text = _open_block(row)
+        change = np.zeros(len(text) + 1, np.int64)
+        for piece in row["gone"] or []:
+            start, count = np.frombuffer(piece, np.uint32).reshape(2, -1).astype(np.int64)
+            np.add.at(change, start, 1)
+            np.add.at(change, start + count + SPAN - 1, -1)
+        removed = np.cumsum(change)[:-1] > 0
+        ends = np.cumsum(lengths)
+        rows = []
+        for number, (a, b) in enumerate(zip((ends - lengths).tolist(), ends.tolist())):
+            own = removed[a:b]
+            spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
+            rows.append((row["ids"][number], b - a, int(own.sum()), spans, text[a:b][~own].tobytes() if spans else text[a:b].tobytes()))
+        yield pa.RecordBatch.from_pylist([dict(zip(_LEFT.names, values)) for values in rows], _LEFT)
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
