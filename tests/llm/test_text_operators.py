@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations, product
 
@@ -185,6 +186,13 @@ def test_numerals_are_no_letters():
     assert not any(len(language.trigrams(text)) for text in ("½ ² ① Ⅷ", "12_3", "٣", None, "")) and len(language.trigrams("½a"))
 
 
+def test_letters_of_a_long_text_are_found_quickly():
+    started = time.process_time()
+    assert len(language.trigrams("the quick brown fox " * 50_000)) == 20 * 50_000 - 1
+    assert time.process_time() - started < 0.5
+
+
+
 def test_url_cascade_is_exact(spark):
     keys = spark.range(20_000).select(F.concat(F.lit("k"), "id").alias("key"))
     cascade = url_rules.build_cascade(keys.where("hash(key) % 10 = 0"), keys)

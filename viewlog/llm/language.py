@@ -12,7 +12,6 @@ Fitting gathers trigram counts per language with Spark; prediction is map-only.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,17 +35,19 @@ SHARPNESS = 2.0
 AMBIGUOUS_SHARE = 0.35
 UNDETERMINED = "und"
 
-#: Signs such as ``½`` and ``Ⅷ``, which patterns take for word characters though they are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-_NO_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
+#: Whether each code point is a letter.  Signs such as ``½`` and ``Ⅷ`` are none.
+_LETTERS = np.fromiter((chr(code).isalpha() for code in range(sys.maxunicode + 1)), bool)
 
 
 def trigrams(text: str | None) -> np.ndarray:
     """Hashed trigrams of the text's letters in lower case, words parted by one space; empty if it has no letter."""
-    letters = _NO_LETTERS.sub(" ", text.lower()).strip() if text else ""
-    if not letters:
+    codes = np.frombuffer(f"{text or ''} ".lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    letters = _LETTERS[codes]
+    if not letters.any():
         return np.zeros(0, np.int64)
-    codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    # Of what stands between two words, the first character is kept, as a space.
+    kept = letters | np.append(False, letters[:-1])
+    codes = np.append(np.uint32(ord(" ")), np.where(letters, codes, np.uint32(ord(" ")))[kept])
     mixed = codes[:-2] * np.uint32(0x9E3779B1) ^ codes[1:-1] * np.uint32(0x85EBCA77) ^ codes[2:] * np.uint32(0xC2B2AE3D)
     return ((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16)).astype(np.int64)
 
