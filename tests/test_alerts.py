@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +42,13 @@ def test_restarts_neither_lose_nor_repeat_alerts(spark, small, tmp_path):
         assert found.count() >= seen
         seen = found.count()
     assert assert_same(alerts.quiet_contract_alerts(spark, str(tmp_path), f"{tmp_path}/state"), small, alerts.QUIET_CONTRACT_ALERTS_SQL) > 0
+
+
+def test_contracts_are_watched_together():
+    """Two contracts made up for the test share a state, and each gets its own alert."""
+    stored = []
+    state = SimpleNamespace(getOption=None, getCurrentWatermarkMs=lambda: alerts._closing_ms(17), update=stored.append, setTimeoutTimestamp=stored.append)
+    seen = pd.DataFrame({"contract": ["A", "B", "B", "B"], "day": [10, 9, 10, 10]})
+    (raised,) = alerts._watch((0,), iter([seen]), state)
+    assert raised.values.tolist() == [["A", 10, 1], ["B", 10, 2]]
+    assert stored == [(["A", "B"], [[], []], [1, 2])]

@@ -2,9 +2,10 @@
 
 Event time is the time at which files land.  A day closes ``CLOSE_AFTER_DAYS``
 days after it ends: from then on its set of active contracts is final.  Each
-contract has a small state (its open active days and a count of the earlier
-ones) and a timer for the moment at which its next quiet week would have
-closed.  When the timer fires and the week was quiet, one alert is raised.
+contract has a small state: its open active days and a count of the earlier
+ones.  Contracts are watched in ``GROUPS`` groups, each with a timer for the
+moment at which the next quiet week of one of its contracts would have closed.
+When the timer fires and the week was quiet, one alert is raised.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from viewlog.streaming.sources import record_stream
 QUIET_DAYS = 7
 # Files whose landing times differ by less than this may be read in any order.
 DISORDER = dt.timedelta(hours=1)
+# Groups of contracts that share a state and a timer.  A state that is stored already keeps their number.
+GROUPS = 4096
+STATE = "contracts array<string>, days array<array<int>>, earlier array<long>"
 ALERTS = "contract string, last_active int, active_days long"
 _DAY_MS = 86_400_000
 
@@ -51,16 +55,24 @@ def settle(days: list[int], earlier: int, now_ms: int) -> tuple[list[tuple[int,
 
 
 def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    days, earlier = state.getOption or ([], 0)
-    days = set(days).union(*[batch["day"].unique().tolist() for batch in batches])
-    if key[0] is None:  # a tick
+    watched = {contract: (days, earlier) for contract, days, earlier in zip(*(state.getOption or ([], [], [])))}
+    for batch in batches:
+        for contract, day in batch[["contract", "day"]].dropna().drop_duplicates().itertuples(index=False):
+            watched.setdefault(contract, ([], 0))[0].append(int(day))
+    if not watched:  # only ticks
         return
-    alerts, days, earlier = settle(list(days), earlier, state.getCurrentWatermarkMs())
-    state.update((days, earlier))
-    if days:
-        state.setTimeoutTimestamp(_closing_ms(days[0] + QUIET_DAYS))
-    if alerts:
-        yield pd.DataFrame([(key[0], day, count) for day, count in alerts], columns=["contract", "last_active", "active_days"])
+    now, raised = state.getCurrentWatermarkMs(), []
+    for contract, (days, earlier) in watched.items():
+        if days:
+            alerts, days, earlier = settle(days, earlier, now)
+            watched[contract] = days, earlier
+            raised += [(contract, day, count) for day, count in alerts]
+    state.update((list(watched), [days for days, _ in watched.values()], [earlier for _, earlier in watched.values()]))
+    waiting = [days[0] for days, _ in watched.values() if days]
+    if waiting:
+        state.setTimeoutTimestamp(_closing_ms(min(waiting) + QUIET_DAYS))
+    if raised:
+        yield pd.DataFrame(raised, columns=["contract", "last_active", "active_days"])
 
 
 def _tick(spark: SparkSession, folder: str, moment: dt.datetime) -> None:
@@ -88,9 +100,8 @@ def watch_contracts(records: DataFrame, landed: DataFrame, state: str, complete_
     clock = spark.readStream.schema("landed_at timestamp").parquet(ticks)
     timed = activity.unionByName(clock, allowMissingColumns=True).withWatermark("landed_at", f"{int(DISORDER.total_seconds())} seconds")
     in_time = timed.where(F.col("day").isNull() | (F.unix_millis("landed_at") < (F.col("day") + 1 + CLOSE_AFTER_DAYS).cast("long") * _DAY_MS))
-    alerts = in_time.groupBy("contract").applyInPandasWithState(
-        _watch, ALERTS, "days array<int>, earlier long", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    group = F.when(F.col("contract").isNotNull(), F.pmod(F.xxhash64("contract"), F.lit(GROUPS)))
+    alerts = in_time.withColumn("group", group).groupBy("group").applyInPandasWithState(_watch, ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
     def run() -> None:
         run_available(alerts.writeStream.outputMode("append").format("parquet").option("path", f"{state}/alerts"), f"{state}/checkpoint")
