@@ -45,3 +45,12 @@ def test_cube_matches_sql_and_adds_up(spark, request, folder):
     assert_same(cube, root, reach.USAGE_CUBE_SQL)
     sums = cube.groupBy("level").agg(F.sum("records").alias("r"), F.sum("total_duration").alias("d")).collect()
     assert len(sums) == 6 and len({(s["r"], s["d"]) for s in sums}) == 1
+
+
+def test_more_records_make_more_tasks(spark, monkeypatch):
+    """Records made up for the test."""
+    monkeypatch.setattr(reach, "ROWS_PER_TASK", 100)
+    columns = ["date'2024-03-01' AS log_date", "'tv' AS category", "'KPLUS' AS app_name", "cast(id % 400 AS string) AS contract", "id AS duration"]
+    levels = reach.usage_levels(spark.range(1000).selectExpr(*columns))
+    assert ", 11), REPARTITION_BY_NUM" in levels._jdf.queryExecution().toString()
+    assert {(r["records"], r["contracts"], r["total_duration"]) for r in levels.collect()} == {(1000, 400, 499_500)}

@@ -64,6 +64,8 @@ LEVELS = {
     "day category": ("log_date", "category"),
     "day app": DIMENSIONS,
 }
+# Records that a task adds up for all levels, about.
+ROWS_PER_TASK = 250_000
 
 
 def usage_levels(records: DataFrame) -> DataFrame:
@@ -71,9 +73,12 @@ def usage_levels(records: DataFrame) -> DataFrame:
 
     Records are first added up per day, app and contract.  Each level then
     groups by contract too, which makes distinct contracts a plain count and
-    leaves no group larger than the number of contracts.
+    leaves no group larger than the number of contracts.  A task holds the
+    groups of all levels for its records, so more records make more tasks.
     """
-    fine = records.groupBy(*DIMENSIONS, "contract").agg(F.count("*").alias("records"), F.sum("duration").alias("total_duration"))
+    tasks = records.count() // ROWS_PER_TASK + 1
+    dealt = records.select(*DIMENSIONS, "contract", "duration").repartition(tasks, "log_date", "app_name", "contract")
+    fine = dealt.groupBy(*DIMENSIONS, "contract").agg(F.count("*").alias("records"), F.sum("duration").alias("total_duration"))
     sets = [[*(F.col(c) for c in columns), F.col("contract")] for columns in LEVELS.values()]
     level = None
     for name, columns in LEVELS.items():
