@@ -138,3 +138,11 @@ def test_report_counts_contracts_without_a_dated_record(spark, tmp_path):
     _log_with_undated_viewers(spark, tmp_path)
     row = M.churn_model_report(spark, str(tmp_path)).first()
     assert row["training_rows"] + row["holdout_rows"] == 300 and 0.0 <= row["holdout_auc"] <= 1.0
+
+
+def test_report_reads_the_stored_features(spark, tmp_path):
+    _log_with_undated_viewers(spark, tmp_path)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    files = M.churn_model_report(spark, str(tmp_path)).inputFiles()
+    assert files and not any("view_records" in name for name in files)  # else the whole log is aggregated again
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached  # nothing stays in the executors' memory
