@@ -7,9 +7,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 from itertools import combinations, product
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -40,6 +42,18 @@ def test_bpe_equals_tiktoken_and_round_trips(odd_texts):
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
 
 
+def test_bpe_of_many_different_words_takes_bounded_memory():
+    letters = random.Random(0)
+    text = " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(60_000))
+    encoder = byte_bpe.Encoder(byte_bpe.default_ranks())
+    tracemalloc.start()
+    try:
+        encoder.encode(pa.array([text]))
+        assert tracemalloc.get_traced_memory()[1] < 75 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_language_of_held_out_documents(spark, medium):
     judged = language.document_languages(spark, medium).join(read_table(spark, medium, "documents").select("doc_id", "lang"), "doc_id")
     right, rows = judged.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()

@@ -17,7 +17,9 @@ import base64
 import gc
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 MAX_CHUNKS = 150_000
 #: Text encoded at a time; new words of a slice share one pass over the merges.
 SLICE_BYTES = 4 << 20
+#: Neighbouring tokens looked up at a time before the first merge.
+PAIRS_AT_ONCE = 1 << 16
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,7 +58,7 @@ class MergeReplay:
     """Encodes many distinct words by one pass over the merge ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.base = max(ranks.values()) + 2  # so that the edge mark -1 never completes a pair
         pairs = {
             ranks[token[:cut]] * self.base + ranks[token[cut:]]: rank
@@ -63,24 +67,28 @@ class MergeReplay:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.merges = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        self.merges = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair merges into, or -1."""
-        pair = left * self.base + right
+        pair = left.astype(np.int64) * self.base + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.merges[at], -1)
-
-    def encode(self, words: list[bytes]) -> list[bytes]:
-        """Token ids of each word, as the bytes of an int32 array."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        starts = np.cumsum(lengths + 1) - lengths
-        token = np.full(int(lengths.sum()) + len(words) + 2, -1)  # all words end to end, -1 around each
-        token[np.arange(lengths.sum()) + np.repeat(np.arange(len(words)), lengths) + 1] = self.single[
-            np.frombuffer(b"".join(words), np.uint8)
-        ]
-        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
-        pair = np.append(self.merged(token[:-1], token[1:]), -1)  # rank of the pair that starts here
+        return np.where(self.pairs[at] == pair, self.merges[at], np.int32(-1))
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, counts)``: the token ids of all words end to end, and how many each word has."""
+        lengths = np.fromiter(map(len, words), np.int32, len(words))
+        size = int(lengths.sum()) + len(words) + 2
+        token = np.full(size, -1, np.int32)  # all words end to end, -1 around each
+        inside = np.ones(size, bool)
+        inside[[0, -1]] = False
+        inside[np.cumsum(lengths + 1)] = False
+        token[inside] = self.single[np.frombuffer(b"".join(words), np.uint8)]
+        after, before = np.arange(1, size + 1, dtype=np.int32), np.arange(-1, size - 1, dtype=np.int32)
+        pair = np.full(size, -1, np.int32)  # rank of the pair that starts here
+        for first in range(0, size - 1, PAIRS_AT_ONCE):
+            last = min(first + PAIRS_AT_ONCE, size - 1)
+            pair[first:last] = self.merged(token[first:last], token[first + 1 : last + 1])
         places: dict[int, list[np.ndarray]] = {}
         order: list[int] = []
 
@@ -96,7 +104,7 @@ class MergeReplay:
                     heapq.heappush(order, rank)
                 places[rank].append(at[a:b])
 
-        note(np.arange(len(token) - 1))
+        note(np.flatnonzero(pair >= 0).astype(np.int32))
         while order:
             rank = heapq.heappop(order)
             found = places.pop(rank)
@@ -111,7 +119,7 @@ class MergeReplay:
                     if first != taken:
                         free.append(first)
                         taken = second
-                at = np.array(free)
+                at = np.array(free, np.int32)
                 gone = after[at]
             token[at], token[gone], pair[gone] = rank, -2, -1
             after[at] = after[gone]
@@ -120,9 +128,25 @@ class MergeReplay:
             pair[touched] = self.merged(token[touched], token[after[touched]])
             note(touched)
         kept = token >= 0
-        ids = token[kept].astype(np.int32).tobytes()
-        ends = np.cumsum(kept)[starts + lengths - 1] * 4 if words else []
-        return [ids[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+        ends = np.cumsum(kept, dtype=np.int32)[np.cumsum(lengths + 1)]
+        return token[kept], np.diff(ends, prepend=np.int32(0))
+
+
+class TokenRows:
+    """Rows of token ids, appended in groups and read by number."""
+
+    def __init__(self):
+        self.ids = np.zeros(0, np.int32)
+        self.starts = np.zeros(1, np.int32)
+
+    def append(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts, dtype=np.int32)])
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, offsets)``: the ids of the ``n``-th wanted row are ``ids[offsets[n]:offsets[n + 1]]``."""
+        found = pa.ListArray.from_arrays(pa.array(self.starts), pa.array(self.ids)).take(pa.array(rows))
+        return found.values.to_numpy(), found.offsets.to_numpy()
 
 
 class Encoder:
@@ -140,10 +164,10 @@ class Encoder:
         self.clear()
 
     def clear(self) -> None:
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, int] = {}
+        self.word_ids = TokenRows()
         self.index: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.starts = np.zeros(1, np.int64)
+        self.chunk_ids = TokenRows()
 
     @staticmethod
     def _cut(texts: pa.Array) -> pa.ListArray:
@@ -161,16 +185,17 @@ class Encoder:
 
     def places(self, keys: list[str], pieces_of) -> np.ndarray:
         """Each key's place in the store, encoding new keys; -1 where ``pieces_of`` gives None."""
-        new = [(key, pieces) for key in keys if key not in self.index and (pieces := pieces_of(key)) is not None]
-        words = list({piece for _, row in new for piece in row}.difference(self.words))
-        self.words.update(zip(words, self.replay.encode([word.encode() for word in words])))
-        rows = [b"".join(map(self.words.__getitem__, row)) for _, row in new]
-        first = len(self.index)
-        self.index.update((key, first + n) for n, (key, _) in enumerate(new))
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(rows), np.int32)])
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        return np.fromiter((self.index.get(key, -1) for key in keys), np.int64, len(keys))
+        known, row, lengths = len(self.words), array("i"), array("i")  # numbers, not lists of strings, for all new keys
+        for key in keys:
+            if key not in self.index and (pieces := pieces_of(key)) is not None:
+                self.index[key] = len(self.index)
+                row.extend([self.words.setdefault(piece, len(self.words)) for piece in pieces])
+                lengths.append(len(pieces))
+        self.word_ids.append(*self.replay.encode([word.encode() for word in islice(self.words, known, None)]))
+        ids, offsets = self.word_ids.take(np.frombuffer(row, np.int32))
+        edges = np.concatenate([[0], np.cumsum(np.frombuffer(lengths, np.int32))])
+        self.chunk_ids.append(ids, np.diff(offsets[edges]))
+        return np.fromiter((self.index.get(key, -1) for key in keys), np.int32, len(keys))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: the ids of text ``n`` are ``ids[offsets[n]:offsets[n + 1]]``."""
@@ -178,9 +203,12 @@ class Encoder:
             self.clear()
         texts = pc.fill_null(texts, "")
         cut = self._cut(texts)
-        chunks = cut.flatten().dictionary_encode()
-        at = self.places(chunks.dictionary.to_pylist(), self.chunk_pieces)[chunks.indices.to_numpy()]
         edges = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
+        chunks = cut.flatten().dictionary_encode()
+        keys, at = chunks.dictionary.to_pylist(), chunks.indices.to_numpy()
+        del cut, chunks  # the chunks' text, which is not needed while words are encoded
+        pa.default_memory_pool().release_unused()
+        at = self.places(keys, self.chunk_pieces)[at]
         missing = np.concatenate([[0], np.cumsum(at < 0)])
         counts = np.diff(edges)
         whole = np.flatnonzero(np.diff(missing[edges])).tolist()  # split these texts whole
@@ -189,13 +217,11 @@ class Encoder:
         place = dict(zip(unique, self.places(unique, lambda key: [key[3:]]).tolist()))
         parts, done = [], 0
         for n, row in zip(whole, spans):
-            parts += [at[done : edges[n]], np.array([place[span] for span in row], np.int64)]
+            parts += [at[done : edges[n]], np.array([place[span] for span in row], np.int32)]
             counts[n], done = len(row), edges[n + 1]
         at = np.concatenate([*parts, at[done:]])
-        lengths = self.starts[at + 1] - self.starts[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        take = np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], lengths)
-        return self.ids[take], ends[np.concatenate([[0], np.cumsum(counts)])]
+        ids, offsets = self.chunk_ids.take(at)
+        return ids, offsets[np.concatenate([[0], np.cumsum(counts)])]
 
 
 _ENCODERS: dict[int, Encoder] = {}
@@ -240,6 +266,8 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", tokens: s
                     ids, offsets = encoder.encode(batch[text])
                     column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
                     yield pa.RecordBatch.from_arrays([*batch.columns, column], [*kept, tokens])
+                    del ids, offsets, column
+                    pa.default_memory_pool().release_unused()  # Arrow would keep what the last slice took
         finally:
             gc.enable()
 
